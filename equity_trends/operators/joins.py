@@ -15,6 +15,7 @@ hot ticker from skewing it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from equity_trends.schemas import PRICE_COLUMNS
 
@@ -40,9 +41,15 @@ def join_company(prices: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def pair_summaries(summaries: DataFrame, listings: DataFrame, *attributes: str) -> DataFrame:
-    """Per-ticker summaries paired with every listing row of their ticker.
+    """Per-ticker summaries paired with each distinct listing version of their ticker.
 
-    A ticker listed twice yields two rows, so sums and counts merged over the
-    pairs count its price rows twice, as a row-level join would.
+    Listings are first counted per (ticker, attributes...); a version listed k
+    times multiplies the summary's sums and row count by k, exactly as a
+    row-level join would pair each price row k times, while extremes and the
+    first and last closes stay as they are.  The output therefore has one
+    row per summary key and listing version, with no merge step after it.
     """
-    return summaries.join(listings.select("ticker", *attributes), "ticker", "inner")
+    versions = listings.groupBy("ticker", *attributes).agg(F.count(F.lit(1)).alias("_copies"))
+    paired = summaries.join(versions, "ticker", "inner")
+    weighted = {c: F.col(c) * F.col("_copies") for c in ("close_sum", "volume_sum", "n_rows") if c in summaries.columns}
+    return paired.withColumns(weighted).drop("_copies")

@@ -12,10 +12,10 @@ listing of their ticker:
 
 Plan: raw rows are first reduced to one price summary per (ticker, year) --
 partial aggregation before the shuffle, so a hot ticker costs nothing
-extra -- and only these small summaries are joined with the listings.  The
-pairs are merged again per (ticker, sector, year), which reproduces a
-row-level join exactly: a ticker listed twice under one sector doubles its
-sums and row count but is still one ticker in the mean change.
+extra -- and only these small summaries are joined with the listings,
+counted per (ticker, sector).  That reproduces a row-level join exactly: a
+ticker listed twice under one sector doubles its sums and row count but is
+still one ticker in the mean change.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from equity_trends.operators import date_after, join_sector, ticker_year_summaries
 from equity_trends.operators.filters import DateLike
 from equity_trends.operators.joins import pair_summaries
-from equity_trends.operators.summaries import merge_summaries, summary_change
+from equity_trends.operators.summaries import summary_change
 from equity_trends.sources import load_listings, load_prices
 
 START_DAY = "2008-01-01"
@@ -40,8 +40,7 @@ MEDIAN_ACCURACY = 10000
 
 def sector_rollup_from_summaries(summaries: DataFrame, listings: DataFrame) -> DataFrame:
     """Per (ticker, sector, year) summaries from per (ticker, year) summaries."""
-    paired = pair_summaries(summaries, listings, "sector")
-    return merge_summaries(paired, ["ticker", "sector", "year"])
+    return pair_summaries(summaries, listings, "sector")
 
 
 def sector_rollup(prices: DataFrame, listings: DataFrame, start: DateLike = START_DAY) -> DataFrame:
@@ -108,7 +107,7 @@ def sector_company_change(prices: DataFrame, listings: DataFrame, start: DateLik
     tickers all lack a change is skipped.
     """
     summaries = ticker_year_summaries(date_after(prices, start))
-    paired = merge_summaries(pair_summaries(summaries, listings, "sector", "name"), ["ticker", "sector", "name", "year"])
+    paired = pair_summaries(summaries, listings, "sector", "name")
     companies = paired.groupBy("sector", "year", "name").agg(
         F.avg(summary_change()).alias("company_change"),
         F.sum("volume_sum").alias("volume_sum"),
