@@ -1,6 +1,6 @@
 """DataFrame-to-DataFrame operators: filters, joins, aggregations, ranks, merges, checks."""
 
-from equity_trends.operators.filters import date_after, date_window, shared_trends_only
+from equity_trends.operators.filters import date_after, date_window, price_projection, shared_trends_only
 from equity_trends.operators.joins import company_lookup, join_company, join_sector, sector_lookup
 from equity_trends.operators.merges import upsert_listing_drops, upsert_price_drops
 from equity_trends.operators.quality import (
@@ -34,6 +34,7 @@ __all__ = [
     "join_company",
     "join_sector",
     "price_extremes",
+    "price_projection",
     "rank_rows",
     "repeated_price_rows",
     "sector_lookup",

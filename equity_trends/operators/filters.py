@@ -34,6 +34,11 @@ def year_span(years: tuple[int, ...] | list[int]) -> tuple[dt.date, dt.date]:
     return dt.date(min(years), 1, 1), dt.date(max(years), 12, 31)
 
 
+def price_projection(prices: DataFrame, with_volume: bool = True) -> DataFrame:
+    """The price columns the analyses use: ticker, close, volume (optional) and date."""
+    return prices.select("ticker", "close", *(["volume"] if with_volume else []), "date")
+
+
 def shared_trends_only(groups: DataFrame, min_companies: int = 2) -> DataFrame:
     """Trend signatures followed by at least ``min_companies`` companies."""
     return groups.where(F.col("n_companies") >= min_companies)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equity_trends.operators import date_after, join_sector, ticker_year_summaries
-from equity_trends.operators.filters import DateLike
+from equity_trends.operators.filters import DateLike, as_date
 from equity_trends.operators.joins import pair_summaries
 from equity_trends.operators.summaries import summary_change
 from equity_trends.sources import load_listings, load_prices
@@ -43,9 +43,17 @@ def sector_rollup_from_summaries(summaries: DataFrame, listings: DataFrame) -> D
     return pair_summaries(summaries, listings, "sector")
 
 
-def sector_rollup(prices: DataFrame, listings: DataFrame, start: DateLike = START_DAY) -> DataFrame:
-    """Per (ticker, sector, year) price summaries over rows dated after ``start``."""
-    return sector_rollup_from_summaries(ticker_year_summaries(date_after(prices, start)), listings)
+def dated_rows(prices: DataFrame, start: DateLike = START_DAY, end: DateLike | None = None) -> DataFrame:
+    """Rows dated strictly after ``start`` and, when given, on or before ``end``."""
+    after = date_after(prices, start)
+    return after if end is None else after.where(F.col("date") <= F.lit(as_date(end)))
+
+
+def sector_rollup(
+    prices: DataFrame, listings: DataFrame, start: DateLike = START_DAY, end: DateLike | None = None
+) -> DataFrame:
+    """Per (ticker, sector, year) price summaries over rows dated after ``start`` (up to ``end``)."""
+    return sector_rollup_from_summaries(ticker_year_summaries(dated_rows(prices, start, end)), listings)
 
 
 def ticker_year_rollup(rollup: DataFrame) -> DataFrame:
@@ -85,9 +93,11 @@ def trends_from_rollup(rollup: DataFrame) -> DataFrame:
     return rollup.groupBy("sector", "year").agg(volume, F.avg(summary_change()).alias("avg_pct_change"), close)
 
 
-def sector_trends(prices: DataFrame, listings: DataFrame, start: DateLike = START_DAY) -> DataFrame:
-    """Yearly sector trends over rows dated after ``start``."""
-    return trends_from_rollup(sector_rollup(prices, listings, start))
+def sector_trends(
+    prices: DataFrame, listings: DataFrame, start: DateLike = START_DAY, end: DateLike | None = None
+) -> DataFrame:
+    """Yearly sector trends over rows dated after ``start`` and, when given, up to ``end``."""
+    return trends_from_rollup(sector_rollup(prices, listings, start, end))
 
 
 def sector_annual_volume(prices: DataFrame, listings: DataFrame, start: DateLike = START_DAY) -> DataFrame:
@@ -163,6 +173,11 @@ def run_sector_trends(spark: SparkSession, root: str) -> DataFrame:
     return sector_trends(*_tables(spark, root))
 
 
+def run_sector_trends_2008_2018(spark: SparkSession, root: str) -> DataFrame:
+    """Sector trends over the two-sided window 2008-01-01..2018-12-31 inclusive."""
+    return sector_trends(*_tables(spark, root), start="2007-12-31", end="2018-12-31")
+
+
 def run_join_sector(spark: SparkSession, root: str) -> DataFrame:
     return join_sector(*_tables(spark, root))
 
@@ -220,6 +235,10 @@ SELECT sector, year, sum(volume_sum) / sum(n_rows) AS avg_volume,
 FROM r GROUP BY sector, year
 """
 
+SECTOR_TRENDS_2008_2018_SQL = SECTOR_TRENDS_SQL.replace(
+    "WHERE d.date > DATE '2008-01-01'", "WHERE d.date BETWEEN DATE '2008-01-01' AND DATE '2018-12-31'"
+)
+
 JOIN_SECTOR_SQL = """
 SELECT d.ticker, d.open, d.close, d.adj_close, d.low, d.high, d.volume, d.date, l.sector
 FROM daily_prices d JOIN stock_listings l ON d.ticker = l.ticker

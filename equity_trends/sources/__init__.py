@@ -14,6 +14,7 @@ from equity_trends.sources.validation import (
     failing_on_invalid,
     quarantine_price_lines,
     valid_prices,
+    validate_prices,
 )
 
 __all__ = [
@@ -32,4 +33,5 @@ __all__ = [
     "read_price_csv",
     "table_path",
     "valid_prices",
+    "validate_prices",
 ]

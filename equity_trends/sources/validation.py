@@ -19,9 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHECK_ORDER = ("ticker", "close", "volume", "date")
-
-
 def rejection_reason() -> Column:
     """The first failing check among ticker, close, volume, date; NULL for a usable row."""
     return (
@@ -69,6 +66,17 @@ def quarantine_price_lines(raw: DataFrame) -> DataFrame:
     return rejected.select("file_name", "line_no", "line", "reason")
 
 
+def validate_prices(prices: DataFrame, on_malformed: str = "fail") -> DataFrame:
+    """Usable rows.  ``on_malformed='fail'`` first checks every row and raises
+    ``InvalidPriceRow`` naming one if any is unusable; ``'drop'`` keeps the usable ones."""
+    if on_malformed == "drop":
+        return valid_prices(prices)
+    if on_malformed != "fail":
+        raise ValueError(f"on_malformed must be 'fail' or 'drop', not {on_malformed!r}")
+    assert_valid_prices(prices)
+    return prices
+
+
 class InvalidPriceRow(ValueError):
     """Raised when a price row lacks ticker, close, volume or date, or has a NaN close."""
 

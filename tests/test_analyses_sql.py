@@ -11,6 +11,7 @@ from equity_trends.plans import trend_groups as tg
 
 ORACLES = [
     (st.run_sector_trends, st.SECTOR_TRENDS_SQL),
+    (st.run_sector_trends_2008_2018, st.SECTOR_TRENDS_2008_2018_SQL),
     (st.run_join_sector, st.JOIN_SECTOR_SQL),
     (st.run_ticker_year_rollup, st.TICKER_YEAR_ROLLUP_SQL),
     (st.run_sector_year_means, st.SECTOR_YEAR_MEANS_SQL),

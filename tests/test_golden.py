@@ -256,3 +256,17 @@ def test_csv_round_trip_of_stored_tables(spark, scratch):
     assert sorted(map(tuple, back_p.collect()), key=str) == sorted(map(tuple, prices.collect()), key=str)
     assert [f.name for f in back_l.schema] == [f.name for f in LISTING_SCHEMA]
     assert sorted(map(tuple, back_l.collect()), key=str) == sorted(map(tuple, listings.collect()), key=str)
+
+
+def test_validate_prices_modes(spark, scratch):
+    from equity_trends.operators import price_projection
+    from equity_trends.sources import validate_prices
+
+    # Made-up, deliberately malformed price lines.
+    prices = read_price_csv(spark, _write(scratch, "bad2.csv", MALFORMED))
+    assert validate_prices(prices, "drop").count() == 2
+    with pytest.raises(InvalidPriceRow):
+        validate_prices(prices, "fail")
+    good = validate_prices(prices, "drop")
+    assert validate_prices(good, "fail").count() == 2
+    assert price_projection(good, with_volume=False).columns == ["ticker", "close", "date"]
