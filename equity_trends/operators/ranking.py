@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from equity_trends.session import shared_root
+
 
 def rank_rows(df: DataFrame, order: list[Column], name: str = "rank", stored: bool = False) -> DataFrame:
     """``df`` with a BIGINT column ``name``: the 1-based position in ``order``.
@@ -23,8 +25,10 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rank", stored: bo
     ``order`` must be a total order (end it with a unique key) for ranks to be
     reproducible.
     """
-    base = df if stored else df.checkpoint(eager=True)
     spark = df.sparkSession
+    if not stored:
+        shared_root(spark)
+    base = df if stored else df.checkpoint(eager=True)
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = base.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
     numbered = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))

@@ -9,9 +9,9 @@ lacks a change that year (no rows, or a zero first close), so 0 can mean
 "no data".  Companies with the same values in every year form a group.
 
 Plan: prices in the year span reduce to one summary per (ticker, year)
-before the join, the join pairs those with distinct (ticker, name) listing
-pairs, and each following step is one aggregation: per company, then per
-signature.  Group members are collected with partial aggregation, so a
+before the join, the join pairs those with the listing names, and each
+following step is one aggregation: per (company, ticker), per company, then
+per signature.  Group members are collected with partial aggregation, so a
 signature many companies share (such as all zeros) is assembled from
 per-partition pieces.
 """
@@ -42,9 +42,12 @@ def ticker_year_changes(prices: DataFrame, years: tuple[int, ...] = YEARS) -> Da
 
 
 def grid_from_changes(changes: DataFrame, listings: DataFrame, years: tuple[int, ...] = YEARS) -> DataFrame:
-    """One row per (name, ticker) with the ticker's change in each year (NULL if missing)."""
-    owners = listings.select("ticker", "name").distinct()
-    paired = changes.join(owners, "ticker", "inner")
+    """One row per (name, ticker) with the ticker's change in each year (NULL if missing).
+
+    A (ticker, name) pair listed twice pairs twice, but both copies carry the
+    same changes and collapse in the per-(name, ticker) aggregation.
+    """
+    paired = changes.join(listings.select("ticker", "name"), "ticker", "inner")
     return paired.groupBy("name", "ticker").agg(
         *[F.max(F.when(F.col("year") == y, F.col("pct"))).alias(f"pct_{y}") for y in years]
     )
