@@ -44,13 +44,13 @@ def summary_change() -> Column:
     return pct_change(F.col("first.close"), F.col("last.close"))
 
 
-def first_last_close(prices: DataFrame) -> DataFrame:
-    """Per ticker: date and close of its earliest and of its latest rows.
+def first_last_close(prices: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
+    """Per group (a ticker by default): date and close of its earliest and latest rows.
 
     Ties on a date take the smallest close first and the largest close last.
     """
-    return summarize(prices, ["ticker"]).select(
-        "ticker",
+    return summarize(prices, list(keys)).select(
+        *keys,
         F.col("first.date").alias("first_date"),
         F.col("first.close").alias("first_close"),
         F.col("last.date").alias("last_date"),
@@ -58,15 +58,15 @@ def first_last_close(prices: DataFrame) -> DataFrame:
     )
 
 
-def price_extremes(prices: DataFrame) -> DataFrame:
-    """Per ticker: lowest and highest close."""
-    return prices.groupBy("ticker").agg(F.min("close").alias("min_price"), F.max("close").alias("max_price"))
+def price_extremes(prices: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
+    """Per group (a ticker by default): lowest and highest close."""
+    return prices.groupBy(*keys).agg(F.min("close").alias("min_price"), F.max("close").alias("max_price"))
 
 
-def avg_volume(prices: DataFrame) -> DataFrame:
-    """Per ticker: integer mean volume over all its rows and the row count."""
-    sums = prices.groupBy("ticker").agg(F.sum("volume").alias("volume_sum"), F.count(F.lit(1)).alias("n_rows"))
-    return sums.select("ticker", integer_mean_volume().alias("avg_volume"), "n_rows")
+def avg_volume(prices: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
+    """Per group (a ticker by default): integer mean volume over its rows and the row count."""
+    sums = prices.groupBy(*keys).agg(F.sum("volume").alias("volume_sum"), F.count(F.lit(1)).alias("n_rows"))
+    return sums.select(*keys, integer_mean_volume().alias("avg_volume"), "n_rows")
 
 
 def ticker_year_change(prices: DataFrame) -> DataFrame:

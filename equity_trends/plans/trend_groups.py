@@ -100,6 +100,20 @@ def trend_groups(prices: DataFrame, listings: DataFrame, years: tuple[int, ...]
     return shared_trends_only(group_by_trend(company_trend(prices, listings, years), years))
 
 
+def trend_group_members(companies: DataFrame, years: tuple[int, ...] = YEARS, min_companies: int = 2) -> DataFrame:
+    """One row per company in a signature shared by ``min_companies`` or more.
+
+    The long form of ``trend_groups``: no group is gathered into one row or
+    one task.  Group sizes come from a partial-aggregated count per signature
+    joined back to the companies (one small row per signature), not from a
+    window that would hold a large group in one task.
+    """
+    signature = pct_columns(years)
+    sizes = companies.groupBy(*signature).agg(F.count(F.lit(1)).alias("n_companies"))
+    shared = sizes.where(F.col("n_companies") >= min_companies)
+    return companies.join(shared, signature, "inner").select(*signature, "name", "n_companies")
+
+
 def group_order(years: tuple[int, ...] = YEARS) -> list[Column]:
     """Largest groups first, then by signature: a total order on groups."""
     return [F.col("n_companies").desc(), *[F.col(c).asc() for c in pct_columns(years)]]
@@ -156,6 +170,10 @@ def run_group_by_trend(spark: SparkSession, root: str) -> DataFrame:
     return group_by_trend(company_trend(*_tables(spark, root)))
 
 
+def run_trend_group_members(spark: SparkSession, root: str) -> DataFrame:
+    return trend_group_members(company_trend(*_tables(spark, root)))
+
+
 def run_first_groups(spark: SparkSession, root: str) -> DataFrame:
     return first_groups(trend_groups(*_tables(spark, root)))
 
@@ -224,6 +242,11 @@ GROUP_BY_TREND_SQL = grid_cte() + "SELECT * FROM s"
 
 TREND_GROUPS_SQL = grid_cte() + "SELECT * FROM s WHERE n_companies >= 2"
 
+TREND_GROUP_MEMBERS_SQL = grid_cte() + """
+SELECT c.pct_2016, c.pct_2017, c.pct_2018, c.name, s.n_companies
+FROM c JOIN s USING (pct_2016, pct_2017, pct_2018) WHERE s.n_companies >= 2
+"""
+
 FIRST_GROUPS_SQL = grid_cte() + """
 SELECT CAST(row_number() OVER (ORDER BY n_companies DESC, pct_2016, pct_2017, pct_2018) AS BIGINT) AS rank,
        pct_2016, pct_2017, pct_2018, n_companies, companies

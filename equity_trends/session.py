@@ -39,15 +39,19 @@ def build_session(master: str | None = None, app_name: str = "equity-trends", **
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for materialized intermediate data.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session names none (a
-    local run) is a fresh temporary folder created and registered, so that
-    ``DataFrame.checkpoint`` and job outputs have somewhere to go.
+    Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
+    the context).  A local-mode session without one gets a fresh temporary
+    folder, registered as its checkpoint folder; on a cluster a machine-local
+    folder would not survive the loss of an executor, so there the setting
+    is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (e.g. on HDFS or object storage)")
         root = tempfile.mkdtemp(prefix="equity-trends-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

@@ -25,6 +25,7 @@ ORACLES = [
     (tg.run_company_trend_gaps, tg.COMPANY_TREND_GAPS_SQL),
     (tg.run_group_by_trend, tg.GROUP_BY_TREND_SQL),
     (tg.run_trend_groups, tg.TREND_GROUPS_SQL),
+    (tg.run_trend_group_members, tg.TREND_GROUP_MEMBERS_SQL),
     (tg.run_first_groups, tg.FIRST_GROUPS_SQL),
     (tg.run_trend_groups_latest, tg.TREND_GROUPS_LATEST_SQL),
     (rp.run_company_trend_labels, rp.COMPANY_TREND_LABELS_SQL),
