@@ -7,6 +7,7 @@ from equity_trends.sources.lines import (
     read_listing_csv,
     read_price_csv,
 )
+from equity_trends.sources.landing import lines_of_files, read_landed_files, stream_landed_files
 from equity_trends.sources.tables import conform, load_drops, load_listings, load_prices, table_path
 from equity_trends.sources.validation import (
     InvalidPriceRow,
@@ -25,12 +26,15 @@ __all__ = [
     "failing_on_invalid",
     "load_drops",
     "load_listings",
+    "lines_of_files",
     "load_prices",
     "parse_listing_lines",
     "parse_price_lines",
     "quarantine_price_lines",
+    "read_landed_files",
     "read_listing_csv",
     "read_price_csv",
+    "stream_landed_files",
     "table_path",
     "valid_prices",
     "validate_prices",

@@ -127,3 +127,32 @@ def test_price_drop_ingest_is_exactly_once(spark, scratch):
     assert_same_rows(job.prices(spark).toPandas(), valid_prices(parse_price_lines(all_rows)).toPandas())
     assert_same_rows(job.quarantine(spark).toPandas(), quarantine_price_lines(all_rows).toPandas())
     assert sorted(r["ticker"] for r in job.prices(spark).collect()) == ["AAA", "CCC", "FFF"]
+
+
+def test_ingest_straight_from_landed_csv_files(spark, scratch):
+    from equity_trends.sources.landing import read_landed_files, stream_landed_files
+
+    # Made-up landed CSV files, with a mid-file header, a quoted ticker and Windows line breaks.
+    files = {
+        "incoming/prices/2019-04-01/batch-000-01.csv": "ticker,open,close,adj_close,low,high,volume,date\nAAA,1,2,3,4,5,6,2019-04-01\nBBB,1,abc,3,4,5,6,2019-04-01\n",
+        "incoming/prices/2019-04-02/batch-000-01.csv": "ticker,open,close,adj_close,low,high,volume,date\r\n\"CCC\",1,2,3,4,5,7,2019-04-02\r\nticker,open,close,adj_close,low,high,volume,date\r\nDDD,1,2,3,4,5,8,2019-04-02",
+    }
+    landing = os.path.join(scratch, "landing")
+    stamp = dt.datetime(2019, 4, 3, 6, 30, tzinfo=dt.timezone.utc).timestamp()
+    job = PriceDropIngest(os.path.join(scratch, "out"))
+    for name, text in files.items():
+        path = os.path.join(landing, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as f:
+            f.write(text)
+        os.utime(path, (stamp, stamp))
+        for q in job.start(stream_landed_files(spark, landing, files_per_batch=1)):
+            q.processAllAvailable()
+            q.stop()
+    lines = read_landed_files(spark, landing)
+    got_lines = sorted((r["file_name"], r["line_no"], r["line"]) for r in lines.collect())
+    assert got_lines[0] == ("incoming/prices/2019-04-01/batch-000-01.csv", 1, "ticker,open,close,adj_close,low,high,volume,date")
+    assert len(got_lines) == 7
+    assert {r["landed_at"] for r in lines.collect()} == {dt.datetime(2019, 4, 3, 6, 30)}
+    assert sorted((r["ticker"], r["line_no"]) for r in job.prices(spark).collect()) == [("AAA", 2), ("CCC", 2), ("DDD", 4)]
+    assert [(r["line_no"], r["reason"]) for r in job.quarantine(spark).collect()] == [(3, "close")]
