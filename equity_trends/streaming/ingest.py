@@ -3,8 +3,9 @@
 Landed files arrive in a folder either as the CSV files themselves
 (``sources.stream_landed_files`` cuts each whole file into numbered lines)
 or as one Parquet file of raw lines (file_name, line_no, line, landed_at)
-per landed file (``landed_lines``).  Two streaming queries read the stream: one appends the usable rows, typed, to the price table, the
-other appends rejected lines with their reason to a quarantine table.  Both
+per landed file (``landed_lines``).  Two streaming queries read the
+stream: one appends the usable rows, typed, to the price table, the other
+appends rejected lines with their reason to a quarantine table.  Both
 use Spark's file sink, whose commit log makes each output exactly-once: a
 stop and restart resumes from the checkpoint and a file is never read twice
 or skipped, however late or out of order it lands.
