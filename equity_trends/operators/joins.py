@@ -51,5 +51,6 @@ def pair_summaries(summaries: DataFrame, listings: DataFrame, *attributes: str)
     """
     versions = listings.groupBy("ticker", *attributes).agg(F.count(F.lit(1)).alias("_copies"))
     paired = summaries.join(versions, "ticker", "inner")
-    weighted = {c: F.col(c) * F.col("_copies") for c in ("close_sum", "volume_sum", "n_rows") if c in summaries.columns}
-    return paired.withColumns(weighted).drop("_copies")
+    weighted = {"close_sum", "volume_sum", "n_rows"}
+    columns = [F.col(c) * F.col("_copies") if c in weighted else F.col(c) for c in summaries.columns]
+    return paired.select(*[col.alias(name) for col, name in zip(columns, summaries.columns)], *attributes)

@@ -24,14 +24,14 @@ from equity_trends.functions import (
 )
 
 
-def summarize(prices: DataFrame, keys: list[str], include: Column | None = None) -> DataFrame:
+def summarize(prices: DataFrame, keys: list[str | Column], include: Column | None = None) -> DataFrame:
     """Price summaries (see ``functions.aggregates``) per ``keys``."""
     return prices.groupBy(*keys).agg(*summary_aggs(include))
 
 
 def ticker_year_summaries(prices: DataFrame, include: Column | None = None) -> DataFrame:
     """Price summaries per ticker and calendar year."""
-    return summarize(prices.withColumn("year", trade_year("date")), ["ticker", "year"], include)
+    return summarize(prices, ["ticker", trade_year("date").alias("year")], include)
 
 
 def merge_summaries(summaries: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,8 +1,10 @@
 """Reading the stored tables.
 
-Tables are read by column name and cast to the documented types, so extra
-columns and a different column order in the files do not matter, and only
-the columns a plan uses are read from Parquet.
+Tables are read with their documented schema, which Parquet resolves by
+column name: extra columns and a different column order in the files do not
+matter, no file footer has to be read to infer a schema, and only the
+columns a plan uses are read.  ``conform`` serves inputs of unknown origin,
+casting whatever types they were written with.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return conform(spark.read.parquet(path), schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def load_prices(spark: SparkSession, root: str, name: str = "daily_prices") -> DataFrame:

@@ -113,7 +113,7 @@ def test_analyses_after_merging_drops(spark, sf, scratch):
     root = data_root(sf)
     history = pd.read_parquet(os.path.join(root, "daily_prices.parquet"))
     listings = pd.read_parquet(os.path.join(root, "stock_listings.parquet"))
-    prices = brute.upsert_prices(history, _valid_drops(sf))[PRICE_COLUMNS]
+    prices = brute.upsert_prices(history, _valid_drops(sf))[PRICE_COLUMNS].astype({"volume": "int64"})
     merged_listings = brute.upsert_listings(listings, brute.parsed_listings(_drops(sf, "listing_drops")))
     prices.to_parquet(os.path.join(scratch, "daily_prices.parquet"))
     merged_listings.to_parquet(os.path.join(scratch, "stock_listings.parquet"))
