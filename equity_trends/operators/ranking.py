@@ -1,14 +1,22 @@
 """Global ranks and top-k without funnelling rows through one task.
 
 ``rank_rows`` numbers every row 1..n in a total order.  A window with no
-partitioning would move all rows into a single task; instead the rows are
-range-partitioned on the order, numbered inside each partition, and shifted
-by the sizes of the partitions before them.  The only data that is gathered
-is one count per partition.
-
-Range bounds come from sampling the input, so the input must read the same
-way every time it is scanned: ``rank_rows`` checkpoints it first (into the
-session's checkpoint folder) unless the caller says it is already stored.
+partitioning would move all rows into a single task; instead:
+
+1. the rows are range-partitioned on the order and sorted inside each
+   partition, and ``monotonically_increasing_id`` -- the partition index in
+   its upper bits, the row's position in the partition in its lower bits --
+   records where each row sits;
+2. that numbered result is checkpointed (into the session's shared
+   checkpoint folder), so everything after it sees one fixed partitioning:
+   range bounds come from sampling, and a second evaluation could draw
+   different bounds;
+3. one count per partition gives each partition's offset (a window over as
+   many rows as there are partitions, then a broadcast of that many rows),
+   and a row's rank is its partition's offset plus its position.
+
+Nothing but one count per partition is gathered, and the only shuffle is
+the range exchange.
 """
 
 from __future__ import annotations
@@ -18,27 +26,28 @@ from pyspark.sql import functions as F
 
 from equity_trends.session import shared_root
 
+# monotonically_increasing_id keeps the row's position in its partition in
+# the lower 33 bits.
+POSITION_BITS = 33
 
-def rank_rows(df: DataFrame, order: list[Column], name: str = "rank", stored: bool = False) -> DataFrame:
+
+def rank_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """``df`` with a BIGINT column ``name``: the 1-based position in ``order``.
 
     ``order`` must be a total order (end it with a unique key) for ranks to be
-    reproducible.
+    reproducible.  Adaptive execution may coalesce the range partitions; the
+    numbering follows the partitions as executed.
     """
-    spark = df.sparkSession
-    if not stored:
-        shared_root(spark)
-    base = df if stored else df.checkpoint(eager=True)
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = base.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
-    numbered = ranged.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    # One row per partition, so this window and the broadcast are bounded by ``parts``.
-    offsets = sizes.select(
-        "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset")
-    )
+    shared_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = ranged.select(
+        *df.columns, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id")
+    ).checkpoint(eager=True)
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
+    position = F.col("_id") - F.shiftleft(F.col("_part").cast("bigint"), POSITION_BITS)
     ranked = numbered.join(F.broadcast(offsets), "_part")
-    return ranked.select(*df.columns, (F.col("_offset") + F.col("_pos")).cast("bigint").alias(name))
+    return ranked.select(*df.columns, (F.col("_offset") + position + 1).cast("bigint").alias(name))
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> DataFrame:

@@ -6,8 +6,8 @@ rows -- the window is a condition inside the aggregates, not a filter, so no
 filter can be pushed into the scan and skip rows the check must see.  The
 small summary table is written to the job's output folder; if it counts an
 unusable row the job stops with ``InvalidPriceRow`` naming one, before any
-result is written.  The analysis then runs from the stored summary, which
-also makes its input read identically for the ranking step.
+result is written.  The analysis then runs from the stored summary, whose
+lineage no longer reaches back to the raw history.
 
 Outputs under ``out``: ``summaries/`` (the checked summary), the result
 table (``ranking/``, ``sector_trends/`` or ``trend_groups/``) and
@@ -90,7 +90,7 @@ def ticker_stats_job(
 ) -> DataFrame:
     """Rank all tickers by change over ``start..end``; store the ranking, print the top."""
     summaries = checked_summaries(spark, prices, ["ticker"], _window(start, end), f"{out}/summaries")
-    ranking = ts.rank_by_change(ts.finish_ticker_stats(summaries), stored=True)
+    ranking = ts.rank_by_change(ts.finish_ticker_stats(summaries))
     ranking.write.mode("errorifexists").parquet(f"{out}/ranking")
     stored = spark.read.parquet(f"{out}/ranking")
     _write_lines(reports.ticker_report(stored.where(F.col("rank") <= top)), "rank", f"{out}/report")

@@ -82,9 +82,9 @@ def ticker_stats(
     return finish_ticker_stats(summaries, rounded)
 
 
-def rank_by_change(stats: DataFrame, stored: bool = False) -> DataFrame:
+def rank_by_change(stats: DataFrame) -> DataFrame:
     """Every ticker with its 1-based rank in ``rank_order``."""
-    ranked = rank_rows(stats.select(*STATS_COLUMNS), rank_order(), stored=stored)
+    ranked = rank_rows(stats.select(*STATS_COLUMNS), rank_order())
     return ranked.select("rank", *STATS_COLUMNS)
 
 

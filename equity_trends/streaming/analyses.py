@@ -41,7 +41,6 @@ class TickerStatsStream:
         return ts.finish_ticker_stats(self.summaries.current(spark, as_of))
 
     def _publish(self, spark: SparkSession, batch_id: int) -> None:
-        # The current stats come out of an aggregation, so ranking checkpoints them first.
         ranked = ts.rank_by_change(self.stats(spark, batch_id))
         ranked.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.rankings)
 

@@ -270,3 +270,16 @@ def test_validate_prices_modes(spark, scratch):
     good = validate_prices(prices, "drop")
     assert validate_prices(good, "fail").count() == 2
     assert price_projection(good, with_volume=False).columns == ["ticker", "close", "date"]
+
+
+def test_rank_rows_numbers_every_row_once_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from equity_trends.operators import ranking
+
+    # Made-up keys with many ties on the value, numbered over several range partitions.
+    df = spark.range(0, 5000, numPartitions=6).select((F.col("id") % 7).alias("v"), F.col("id").alias("k"))
+    ranked = ranking.rank_rows(df, [F.col("v").desc(), F.col("k")]).collect()
+    by_rank = sorted(ranked, key=lambda r: r["rank"])
+    assert [r["rank"] for r in by_rank] == list(range(1, 5001))
+    assert [(r["v"], r["k"]) for r in by_rank] == sorted(((r["v"], r["k"]) for r in ranked), key=lambda t: (-t[0], t[1]))
