@@ -46,19 +46,28 @@ def shared_root(spark: SparkSession) -> str:
     is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context = _context(spark)
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
+        current = context.getCheckpointDir() if context else None
         if current:
-            return current
-        if not spark.sparkContext.master.startswith("local"):
+            return current.rstrip("/")
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder (e.g. on HDFS or object storage)")
         root = tempfile.mkdtemp(prefix="equity-trends-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where there is none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name under the shared root for one run's output."""
     return f"{shared_root(spark)}/{purpose}/{uuid.uuid4().hex}"
