@@ -7,7 +7,7 @@ from equity_trends.sources.lines import (
     read_listing_csv,
     read_price_csv,
 )
-from equity_trends.sources.landing import lines_of_files, read_landed_files, stream_landed_files
+from equity_trends.sources.landing import file_records, number_lines, read_landed_files, stream_landed_files
 from equity_trends.sources.tables import conform, load_drops, load_listings, load_prices, table_path
 from equity_trends.sources.validation import (
     InvalidPriceRow,
@@ -26,8 +26,9 @@ __all__ = [
     "failing_on_invalid",
     "load_drops",
     "load_listings",
-    "lines_of_files",
+    "file_records",
     "load_prices",
+    "number_lines",
     "parse_listing_lines",
     "parse_price_lines",
     "quarantine_price_lines",

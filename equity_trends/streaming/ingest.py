@@ -1,22 +1,32 @@
 """Continuous ingest of landed price files.
 
-Landed files arrive in a folder either as the CSV files themselves
-(``sources.stream_landed_files`` cuts each whole file into numbered lines)
-or as one Parquet file of raw lines (file_name, line_no, line, landed_at)
-per landed file (``landed_lines``).  Two streaming queries read the
-stream: one appends the usable rows, typed, to the price table, the other
-appends rejected lines with their reason to a quarantine table.  Both
-use Spark's file sink, whose commit log makes each output exactly-once: a
-stop and restart resumes from the checkpoint and a file is never read twice
-or skipped, however late or out of order it lands.
+Landed files arrive in a folder, either as one Parquet file of raw lines
+(file_name, line_no, line, landed_at) per landed file, or as the CSV files
+themselves.  Usable rows are appended, typed, to a price table and rejected
+lines with their reason to a quarantine table.
+
+* Raw-line files (``landed_lines`` + ``PriceDropIngest.start``): two
+  streaming queries write through Spark's file sink, whose commit log makes
+  each output exactly-once.
+* CSV files (``sources.stream_landed_files`` +
+  ``PriceDropIngest.start_from_files``): line numbers need a whole
+  micro-batch, so one query numbers, parses and checks each batch in
+  ``foreachBatch`` and appends both outputs tagged with the batch id.  A
+  batch replayed after a failure appends the same lines again; a line is
+  identified by (file_name, line_no), and readers keep one copy of each.
+
+Either way a stop and restart resumes from the checkpoint, and a file is
+never skipped, however late or out of order it lands.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from equity_trends.schemas import DROP_SCHEMA
+from equity_trends.sources.landing import number_lines
 from equity_trends.sources.lines import parse_price_lines
 from equity_trends.sources.validation import quarantine_prices, valid_prices
 
@@ -66,9 +76,31 @@ class PriceDropIngest:
             queries.append(writer.start())
         return queries
 
+    def start_from_files(self, records: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        """Ingest a stream of landed CSV file records (``sources.stream_landed_files``)."""
+        prices_path, quarantine_path = self.prices_path, self.quarantine_path
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            parsed = parse_price_lines(number_lines(batch), keep_line=True)
+            tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+            valid_prices(parsed).drop("line").select("*", tag).write.mode("append").parquet(prices_path)
+            rejected = quarantine_prices(parsed).select("file_name", "line_no", "line", "reason", tag)
+            rejected.write.mode("append").parquet(quarantine_path)
+
+        writer = records.writeStream.foreachBatch(store).option("checkpointLocation", f"{self.out}/_checkpoints/files")
+        if trigger:
+            writer = writer.trigger(**trigger)
+        return writer.start()
+
+    @staticmethod
+    def _one_copy(rows: DataFrame) -> DataFrame:
+        if "batch_id" not in rows.columns:
+            return rows
+        return rows.dropDuplicates(["file_name", "line_no"]).drop("batch_id")
+
     def prices(self, spark: SparkSession) -> DataFrame:
-        """The appended price rows (only files the sink committed)."""
-        return spark.read.parquet(self.prices_path)
+        """The appended price rows, one per landed line."""
+        return self._one_copy(spark.read.parquet(self.prices_path))
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.quarantine_path)
+        return self._one_copy(spark.read.parquet(self.quarantine_path))

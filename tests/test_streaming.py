@@ -146,9 +146,9 @@ def test_ingest_straight_from_landed_csv_files(spark, scratch):
         with open(path, "w", newline="") as f:
             f.write(text)
         os.utime(path, (stamp, stamp))
-        for q in job.start(stream_landed_files(spark, landing, files_per_batch=1)):
-            q.processAllAvailable()
-            q.stop()
+        query = job.start_from_files(stream_landed_files(spark, landing, files_per_batch=1))
+        query.processAllAvailable()
+        query.stop()
     lines = read_landed_files(spark, landing)
     got_lines = sorted((r["file_name"], r["line_no"], r["line"]) for r in lines.collect())
     assert got_lines[0] == ("incoming/prices/2019-04-01/batch-000-01.csv", 1, "ticker,open,close,adj_close,low,high,volume,date")
@@ -156,3 +156,24 @@ def test_ingest_straight_from_landed_csv_files(spark, scratch):
     assert {r["landed_at"] for r in lines.collect()} == {dt.datetime(2019, 4, 3, 6, 30)}
     assert sorted((r["ticker"], r["line_no"]) for r in job.prices(spark).collect()) == [("AAA", 2), ("CCC", 2), ("DDD", 4)]
     assert [(r["line_no"], r["reason"]) for r in job.quarantine(spark).collect()] == [(3, "close")]
+
+
+def test_landed_file_lines_are_numbered_across_splits(spark, scratch):
+    from equity_trends.sources.landing import read_landed_files
+
+    # Made-up files: one cut into many splits, with empty lines and Windows line breaks.
+    want = {}
+    for name, n, eol in [("a/big.csv", 3000, "\n"), ("b/win.csv", 400, "\r\n"), ("b/tiny.csv", 2, "\n")]:
+        lines = [f"L{i},{'x' * (i % 13)}" if i % 97 else "" for i in range(1, n + 1)]
+        path = os.path.join(scratch, "land", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as f:
+            f.write(eol.join(lines) + (eol if n > 2 else ""))
+        want.update({(name, i + 1): line for i, line in enumerate(lines)})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = {(r["file_name"], r["line_no"]): r["line"] for r in read_landed_files(spark, os.path.join(scratch, "land")).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == want
