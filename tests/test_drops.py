@@ -125,3 +125,21 @@ def test_analyses_after_merging_drops(spark, sf, scratch):
     assert_same_rows(
         _spark_rows(drops.run_sector_trends_with_drops(spark, root)), _spark_rows(st.run_sector_trends(spark, scratch))
     )
+
+
+def test_applying_the_same_drops_twice_through_the_catalog_changes_nothing(spark, scratch):
+    root = data_root("sf0.01")
+    table = "prices_twice_" + os.path.basename(scratch).replace("-", "_")
+    drops.register_table(spark, table, os.path.join(root, "daily_prices.parquet"))
+    landed = load_drops(spark, root, "price_drops")
+    first = drops.apply_price_drops(spark, table, landed, os.path.join(scratch, "v1")).toPandas()
+    second = drops.apply_price_drops(spark, table, landed, os.path.join(scratch, "v2")).toPandas()
+    assert_same_rows(second[PRICE_COLUMNS], first[PRICE_COLUMNS])
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+    assert location.rstrip("/").endswith("v2")
+    listing_table = "listings_twice_" + os.path.basename(scratch).replace("-", "_")
+    drops.register_table(spark, listing_table, os.path.join(root, "stock_listings.parquet"))
+    landed_listings = load_drops(spark, root, "listing_drops")
+    a = drops.apply_listing_drops(spark, listing_table, landed_listings, os.path.join(scratch, "l1")).toPandas()
+    b = drops.apply_listing_drops(spark, listing_table, landed_listings, os.path.join(scratch, "l2")).toPandas()
+    assert_same_rows(b, a)
