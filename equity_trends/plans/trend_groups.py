@@ -45,9 +45,12 @@ def grid_from_changes(changes: DataFrame, listings: DataFrame, years: tuple[int,
     """One row per (name, ticker) with the ticker's change in each year (NULL if missing).
 
     A (ticker, name) pair listed twice pairs twice, but both copies carry the
-    same changes and collapse in the per-(name, ticker) aggregation.
+    same changes and collapse in the per-(name, ticker) aggregation.  The
+    pairs are hash-partitioned by name, which serves this aggregation and the
+    per-company one after it with a single shuffle; the rows moved are
+    ticker-year changes, and one company's share is its tickers times years.
     """
-    paired = changes.join(listings.select("ticker", "name"), "ticker", "inner")
+    paired = changes.join(listings.select("ticker", "name"), "ticker", "inner").repartition("name")
     return paired.groupBy("name", "ticker").agg(
         *[F.max(F.when(F.col("year") == y, F.col("pct"))).alias(f"pct_{y}") for y in years]
     )
