@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equity_trends.operators import upsert_listing_drops, upsert_price_drops
-from equity_trends.operators.merges import valid_listing_lines
 from equity_trends.plans import sector_trends as st
 from equity_trends.plans import ticker_stats as ts
 from equity_trends.schemas import LISTING_SCHEMA, PRICE_SCHEMA
@@ -172,8 +171,3 @@ def run_sector_trends_with_drops(spark: SparkSession, root: str) -> DataFrame:
     prices = merged_prices(load_prices(spark, root), load_drops(spark, root, PRICE_DROPS))
     listings = merged_listings(load_listings(spark, root), load_drops(spark, root, LISTING_DROPS))
     return st.sector_trends(prices, listings)
-
-
-def valid_listing_drops(listing_drops: DataFrame) -> DataFrame:
-    """Parsed listing lines usable for the merge."""
-    return valid_listing_lines(parse_listing_lines(listing_drops))

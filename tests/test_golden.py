@@ -283,3 +283,13 @@ def test_rank_rows_numbers_every_row_once_across_partitions(spark):
     by_rank = sorted(ranked, key=lambda r: r["rank"])
     assert [r["rank"] for r in by_rank] == list(range(1, 5001))
     assert [(r["v"], r["k"]) for r in by_rank] == sorted(((r["v"], r["k"]) for r in ranked), key=lambda t: (-t[0], t[1]))
+
+
+def test_failing_on_invalid_stops_at_a_bad_row(spark, scratch):
+    from equity_trends.sources import failing_on_invalid
+
+    # Made-up, deliberately malformed price lines.
+    prices = read_price_csv(spark, _write(scratch, "bad3.csv", MALFORMED))
+    with pytest.raises(Exception, match="check failed for price row"):
+        failing_on_invalid(prices).collect()
+    assert failing_on_invalid(valid_prices(prices)).count() == 2
