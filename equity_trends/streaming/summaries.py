@@ -12,12 +12,21 @@ batch id.  After a stop, the restarted query resumes from its last committed
 batch; a batch that was written but not committed runs again and appends the
 same rows under the same id.  Readers take, per key, the rows of the highest
 batch id, so the current summaries neither lose nor double-count a row.
+
+Updates are partitioned by batch id, and every ``compact_every`` batches the
+latest summary per key is appended to ``snapshots/`` under that batch id.
+Readers start from the newest snapshot and read only the update partitions
+after it, so reading stays proportional to the number of keys plus recent
+changes instead of growing with the stream's age.  A replayed compaction
+appends identical rows, which readers collapse like replayed updates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,10 +41,17 @@ class SummaryStream:
     the raw stream to the rows to summarize (filters, derived key columns).
     """
 
-    def __init__(self, folder: str, keys: list[str], prepare: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(
+        self,
+        folder: str,
+        keys: list[str],
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
+        compact_every: int = 20,
+    ):
         self.folder = folder.rstrip("/")
         self.keys = keys
         self.prepare = prepare or (lambda df: df)
+        self.compact_every = compact_every
 
     @property
     def checkpoint(self) -> str:
@@ -45,6 +61,10 @@ class SummaryStream:
     def updates(self) -> str:
         return f"{self.folder}/updates"
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.folder}/snapshots"
+
     def start(
         self,
         prices: DataFrame,
@@ -57,10 +77,12 @@ class SummaryStream:
         stored, e.g. to publish a result.
         """
         state = self.prepare(prices).groupBy(*self.keys).agg(*summary_aggs())
-        updates = self.updates
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(updates)
+            tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            tagged.write.mode("append").partitionBy("batch_id").parquet(self.updates)
+            if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+                self.compact(batch.sparkSession, batch_id)
             if on_batch is not None:
                 on_batch(batch.sparkSession, batch_id)
 
@@ -69,10 +91,38 @@ class SummaryStream:
             writer = writer.trigger(**trigger)
         return writer.start()
 
-    def current(self, spark: SparkSession, as_of: int | None = None) -> DataFrame:
-        """The latest summary per key (up to batch ``as_of`` when given)."""
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Append the latest summary per key as of ``batch_id`` as a snapshot."""
+        latest = self._latest(spark, batch_id).withColumn("upto", F.lit(batch_id).cast("bigint"))
+        latest.write.mode("append").partitionBy("upto").parquet(self.snapshots)
+
+    def _snapshot_upto(self, spark: SparkSession, as_of: int | None) -> int | None:
+        try:
+            marks = spark.read.parquet(self.snapshots).select("upto")
+        except AnalysisException:
+            return None
+        if as_of is not None:
+            marks = marks.where(F.col("upto") <= as_of)
+        return marks.agg(F.max("upto").alias("m")).first()["m"]
+
+    def _latest(self, spark: SparkSession, as_of: int | None) -> DataFrame:
+        """Keys, summary columns and the batch id of each key's latest summary."""
+        upto = self._snapshot_upto(spark, as_of)
+        columns = [*self.keys, *SUMMARY_COLUMNS, "batch_id"]
         rows = spark.read.parquet(self.updates)
+        parts = []
+        if upto is not None:
+            snapshot = spark.read.parquet(self.snapshots).where(F.col("upto") == upto)
+            parts.append(snapshot.select(*columns))
+            rows = rows.where(F.col("batch_id") > upto)
         if as_of is not None:
             rows = rows.where(F.col("batch_id") <= as_of)
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*SUMMARY_COLUMNS), "batch_id").alias("_s"))
-        return latest.select(*self.keys, *[F.col(f"_s.{c}").alias(c) for c in SUMMARY_COLUMNS])
+        parts.append(rows.select(*columns))
+        union = reduce(lambda a, b: a.unionByName(b), parts)
+        keep = F.struct(*SUMMARY_COLUMNS, F.col("batch_id").cast("bigint").alias("batch_id"))
+        latest = union.groupBy(*self.keys).agg(F.max_by(keep, F.col("batch_id").cast("bigint")).alias("_s"))
+        return latest.select(*self.keys, *[F.col(f"_s.{c}").alias(c) for c in [*SUMMARY_COLUMNS, "batch_id"]])
+
+    def current(self, spark: SparkSession, as_of: int | None = None) -> DataFrame:
+        """The latest summary per key (up to batch ``as_of`` when given)."""
+        return self._latest(spark, as_of).select(*self.keys, *SUMMARY_COLUMNS)

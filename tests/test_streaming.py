@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-import pandas as pd
 from oracle import assert_same_rows
 
 from equity_trends.plans import sector_trends as st
@@ -92,10 +91,10 @@ def test_replayed_batch_does_not_double_count(spark, scratch):
     query = job.start(spark.readStream.schema(PRICE_SCHEMA).parquet(landing))
     query.processAllAvailable()
     query.stop()
-    updates = pd.read_parquet(job.summaries.updates)
-    last = int(updates.batch_id.max())
-    replay = spark.read.parquet(job.summaries.updates).where(f"batch_id = {last}")
-    replay.write.mode("append").parquet(job.summaries.updates)
+    updates = spark.read.parquet(job.summaries.updates)
+    last = updates.agg({"batch_id": "max"}).first()[0]
+    replay = updates.where(f"batch_id = {last}")
+    replay.write.mode("append").partitionBy("batch_id").parquet(job.summaries.updates)
     listings = spark.createDataFrame(LISTING_ROWS, LISTING_SCHEMA)
     prices = spark.createDataFrame(PRICE_ROWS, PRICE_SCHEMA)
     assert_same_rows(job.result(spark, listings).toPandas(), st.sector_trends(prices, listings).toPandas())
@@ -177,3 +176,22 @@ def test_landed_file_lines_are_numbered_across_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == want
+
+
+def test_compacted_summaries_equal_uncompacted(spark, scratch):
+    """Snapshots every two batches give the same current summaries as none."""
+    from equity_trends.streaming import SummaryStream
+
+    plain = SummaryStream(os.path.join(scratch, "plain"), ["ticker"], compact_every=0)
+    compacted = SummaryStream(os.path.join(scratch, "compacted"), ["ticker"], compact_every=2)
+    landing = os.path.join(scratch, "landing")
+    for wave in WAVES:
+        _land(spark, landing, [PRICE_ROWS[i] for i in wave], PRICE_SCHEMA)
+        for job in (plain, compacted):
+            query = job.start(spark.readStream.schema(PRICE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing))
+            query.processAllAvailable()
+            query.stop()
+    assert os.path.isdir(compacted.snapshots) and not os.path.exists(plain.snapshots)
+    cols = ["ticker", "first", "last", "min_price", "max_price", "close_sum", "volume_sum", "n_rows"]
+    assert_same_rows(compacted.current(spark).select(*cols).toPandas(), plain.current(spark).select(*cols).toPandas())
+    assert_same_rows(compacted.current(spark, as_of=1).select(*cols).toPandas(), plain.current(spark, as_of=1).select(*cols).toPandas())
