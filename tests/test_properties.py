@@ -41,3 +41,19 @@ def test_parsers_follow_the_rules(spark, texts):
             assert row["d"] == want_d, row
         assert row["l"] == brute.to_long(row["t"]), row
         assert row["day"] == brute.to_date(row["t"]), row
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.integers(-3, 3).map(float)), min_size=0, max_size=300))
+def test_rank_rows_matches_a_sort(spark, values):
+    from pyspark.sql import types as T
+
+    from equity_trends.operators import rank_rows
+
+    rows = [(v, f"t{i:04d}") for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, T.StructType([T.StructField("v", T.DoubleType()), T.StructField("k", T.StringType())]))
+    ranked = rank_rows(df.repartition(5), [F.col("v").desc_nulls_last(), F.col("k")]).collect()
+    want = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0.0), r[1]))
+    got = sorted(ranked, key=lambda r: r["rank"])
+    assert [r["rank"] for r in got] == list(range(1, len(rows) + 1))
+    assert [(r["v"], r["k"]) for r in got] == want
