@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for these plans at any scale:
 # - adaptive execution re-plans joins and coalesces small shuffle partitions,
@@ -45,17 +45,14 @@ def shared_root(spark: SparkSession) -> str:
     folder would not survive the loss of an executor, so there the setting
     is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     context = _context(spark)
+    current = context.getCheckpointDir() if context else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or current
     if not root:
-        current = context.getCheckpointDir() if context else None
-        if current:
-            return current.rstrip("/")
         if context is None or not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder (e.g. on HDFS or object storage)")
         root = tempfile.mkdtemp(prefix="equity-trends-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if context is not None and not context.getCheckpointDir():
+    if context is not None and not current:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -71,3 +68,14 @@ def _context(spark: SparkSession):
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name under the shared root for one run's output."""
     return f"{shared_root(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Cuts the lineage: later steps read files every executor can reach, so a
+    lost executor costs a re-read, and nothing is computed twice.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
