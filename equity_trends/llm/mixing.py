@@ -140,15 +140,15 @@ def _fit_source(counted: pd.DataFrame) -> pd.DataFrame:
     return counted.assign(passes=passes, extra=extra)
 
 
-def mix_sources(docs: DataFrame, seed: int = 11, **targets) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 11, carry: tuple[str, ...] = (), **targets) -> DataFrame:
     """How many words to take from each row of ``docs`` (doc_id, source, text).
 
     Returns doc_id, source, size, source_size, target and taken, one row for
-    each input row; ``taken`` is a multiple of ``size``.  ``targets`` are the
-    parameters of ``source_targets``.
+    each input row; ``taken`` is a multiple of ``size``.  Columns named in
+    ``carry`` come along.  ``targets`` are the parameters of ``source_targets``.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), F.lit(1 << 40))
-    sized = stored(docs.select("doc_id", "source", word_count().alias("size"), draw.alias("_draw")), "mixing-sizes")
+    sized = stored(docs.select("doc_id", "source", word_count().alias("size"), draw.alias("_draw"), *carry), "mixing-sizes")
     counts = sized.groupBy("source", "size").agg(F.count("*").alias("n"))
     sizes = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     goals = source_targets(sizes, **targets)
@@ -164,7 +164,7 @@ def mix_sources(docs: DataFrame, seed: int = 11, **targets) -> DataFrame:
     settled = settled.withColumn("_repeats", F.col("passes") + (F.col("extra") > 0).cast("long"))
     chosen = _rank_by_draw(planned.where((F.col("extra") > 0) & (F.col("extra") < F.col("n"))))
     chosen = chosen.withColumn("_repeats", F.col("passes") + (F.col("_rank") <= F.col("extra")).cast("long"))
-    columns = ["doc_id", "source", "size", "source_size", "target", (F.col("_repeats") * F.col("size")).alias("taken")]
+    columns = [*carry, "doc_id", "source", "size", "source_size", "target", (F.col("_repeats") * F.col("size")).alias("taken")]
     return settled.select(*columns).unionByName(chosen.select(*columns))
 
 

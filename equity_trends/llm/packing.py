@@ -109,7 +109,8 @@ def _pieces(stream: Stream, cuts: np.ndarray, first_sequence: int, with_ids: boo
         "offset": starts - cuts[window],
     }
     if with_ids:
-        rows["ids"] = pa.array([raw[a:b].astype(np.int32) for a, b in zip(starts, stops)], pa.list_(pa.int32()))
+        packed = pa.array(raw[edges[0] : edges[-1]].astype(np.int32))
+        rows["ids"] = pa.ListArray.from_arrays(pa.array(edges - edges[0], pa.int32()), packed)
     return rows
 
 
