@@ -223,7 +223,7 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.squeeze(top, axis) + np.log(np.exp(x - top).sum(axis=axis))
 
 
-def train_field(examples: list[tuple[list[str], list[int], int]], passes: int = 60, decay: float = 1e-3) -> Field:
+def train_field(examples: list[tuple[list[str], list[int], int]], passes: int = 150, decay: float = 1e-3) -> Field:
     """Maximum likelihood with a quadratic penalty, by forward-backward and Adam steps."""
     names: dict[tuple[str, str], int] = {}
     width = 2 * AROUND + 1

@@ -172,13 +172,6 @@ def _part_of(edges: list[Boundary]) -> Column:
     return search(0, len(edges))
 
 
-def write_shards(docs: DataFrame, path: str, shards: int = 16) -> None:
-    """Write the documents themselves to one folder per shard, in slot order within each file."""
-    placed = shard_documents(docs, shards).select("doc_id", "shard", "slot")
-    whole = docs.join(placed, "doc_id").repartition("shard", F.floor(F.col("slot") / PART_ROWS))
-    whole.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-
-
 def run_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents in 16 shards of near equal bytes.
 
