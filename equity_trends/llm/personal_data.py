@@ -172,7 +172,8 @@ def fit_judge(proposed: DataFrame, sample: int = SAMPLE_PROPOSALS):
     label = _overlaps("base", F.col("p")).cast("double").alias("label")
     drawn = bounded_sample(each.select("doc_id", "p.start", *[f"p.{f}" for f in FEATURES], label), "label", sample)
     kept = F.pmod(F.xxhash64("doc_id", "start"), F.lit(4)) == 0
-    drawn = stored(drawn.withColumn("kept", kept), "proposal-sample")
+    # At most 2 * sample rows, read many times in training: one file.
+    drawn = stored(drawn.withColumn("kept", kept).coalesce(1), "proposal-sample")
     training = drawn.where(~F.col("kept"))
     if training.select("label").distinct().count() < 2:
         return None
