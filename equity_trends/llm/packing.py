@@ -43,6 +43,7 @@ END_ID = 1
 SENTENCE_PENALTY = 4
 WORD_PENALTY = 48
 WORD_CUT_EVERY = 64
+BLOCK_BYTES = 4 << 20
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -122,7 +123,7 @@ def _pack_partition(
     sentence_end[[i for token, i in vocabulary.items() if token[-1:] in ".!?Ċ"]] = True  # Ċ: a line break
     sequence = TaskContext.get().partitionId() << 33
     left = Stream(np.empty(0, np.uint32), [], np.empty(0, np.int64), np.empty(0, np.int64))
-    blocks = ((b.column(0), start, texts) for b in batches for start, texts in text_blocks(b.column(1)))
+    blocks = ((b.column(0), start, texts) for b in batches for start, texts in text_blocks(b.column(1), BLOCK_BYTES))
     for doc_ids, start, texts in blocks:
         ids, counts = tokens.encode(texts)
         ends = np.cumsum(counts)

@@ -17,7 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 500_000
+CACHED_PIECES = 600_000
+ENCODED_TOGETHER = 2_000
 BLANK = r"[\s\p{Z}\x0b\x1c-\x1f\x{85}]"
 NOT_CUT = rf"{BLANK} (?:{BLANK}|$)"
 
@@ -38,12 +39,14 @@ class PieceEncoder:
     def _learn(self, pieces: list[str]) -> np.ndarray:
         """The place of each piece in the store."""
         new = [p for p in pieces if p not in self._known]
-        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids = encoding.ids
-            self._known[piece] = len(self._starts)
-            self._starts.append(len(self._ids))
-            self._lengths.append(len(ids))
-            self._ids.extend(ids)
+        for i in range(0, len(new), ENCODED_TOGETHER):  # an encoding takes far more memory than its ids
+            some = new[i : i + ENCODED_TOGETHER]
+            for piece, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                ids = encoding.ids
+                self._known[piece] = len(self._starts)
+                self._starts.append(len(self._ids))
+                self._lengths.append(len(ids))
+                self._ids.extend(ids)
         return np.fromiter((self._known[p] for p in pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
