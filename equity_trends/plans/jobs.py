@@ -93,7 +93,9 @@ def ticker_stats_job(
     ranking = ts.rank_by_change(ts.finish_ticker_stats(summaries))
     ranking.write.mode("errorifexists").parquet(f"{out}/ranking")
     stored = spark.read.parquet(f"{out}/ranking")
-    _write_lines(reports.ticker_report(stored.where(F.col("rank") <= top)), "rank", f"{out}/report")
+    # The limit gathers the top rows from a parallel scan before they go to one file.
+    best = stored.where(F.col("rank") <= top).orderBy("rank").limit(top)
+    _write_lines(reports.ticker_report(best), "rank", f"{out}/report")
     return stored
 
 

@@ -31,9 +31,9 @@ from equity_trends.sources import load_listings, load_prices
 
 START_DAY = "2008-01-01"
 TREND_COLUMNS = ["sector", "year", "avg_volume", "avg_pct_change", "avg_close"]
-# Relative standard deviation of the distinct-ticker sketch: about 1%, well
-# inside the 5% the sizing estimate may be off by.
-TICKER_COUNT_RSD = 0.01
+# Size of the distinct-ticker sketch as a power of two: its standard error is
+# about 1%, well inside the 5% the sizing estimate may be off by.
+TICKER_SKETCH_BITS = 14
 # Accuracy of the median sketch: rank error at most n / 10000.
 MEDIAN_ACCURACY = 10000
 
@@ -145,11 +145,13 @@ def sector_year_counts(prices: DataFrame, listings: DataFrame, start: DateLike =
 
 
 def sector_ticker_count_approx(prices: DataFrame, listings: DataFrame, start: DateLike = START_DAY) -> DataFrame:
-    """Approximate distinct trading tickers per sector and year (HyperLogLog++ sketch)."""
+    """Approximate distinct trading tickers per sector and year (HyperLogLog sketch).
+
+    Tickers are hashed first: the sketch would pass over an empty text.
+    """
     paired = pair_summaries(_ticker_year_rows(prices, start), listings, "sector")
-    return paired.groupBy("sector", "year").agg(
-        F.approx_count_distinct("ticker", rsd=TICKER_COUNT_RSD).alias("n_tickers")
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64("ticker"), TICKER_SKETCH_BITS)
+    return paired.groupBy("sector", "year").agg(F.hll_sketch_estimate(sketch).alias("n_tickers"))
 
 
 def sector_change_median_approx(prices: DataFrame, listings: DataFrame, start: DateLike = START_DAY) -> DataFrame:

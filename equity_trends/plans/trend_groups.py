@@ -124,14 +124,33 @@ def first_groups(groups: DataFrame, k: int = 10, years: tuple[int, ...] = YEARS)
     return top_k(groups, group_order(years), k)
 
 
+def first_company_groups(companies: DataFrame, k: int = 10, years: tuple[int, ...] = YEARS) -> DataFrame:
+    """``first_groups`` of the shared trends, straight from the companies.
+
+    Groups are counted and the first ``k`` picked before any names are
+    gathered, so only the members of those ``k`` are collected.
+    """
+    signature = pct_columns(years)
+    sizes = companies.groupBy(*signature).agg(F.count(F.lit(1)).alias("n_companies"))
+    first = top_k(shared_trends_only(sizes), group_order(years), k)
+    # At most k rows.
+    members = companies.join(F.broadcast(first), signature)
+    return members.groupBy("rank", *signature, "n_companies").agg(
+        F.sort_array(F.collect_list("name")).alias("companies")
+    )
+
+
 def latest_years(prices: DataFrame, n: int = 3) -> tuple[int, ...]:
     """The last ``n`` calendar years up to the year of the latest price date.
 
+    Without any dated row these are the last ``n`` of ``YEARS``.
+
     One scalar aggregation; the years name the result's columns, so they are
     needed before the plan is built.
     """
     latest = prices.agg(F.max("date").alias("d")).first()["d"]
-    return tuple(range(latest.year - n + 1, latest.year + 1))
+    last = latest.year if latest else YEARS[-1]
+    return tuple(range(last - n + 1, last + 1))
 
 
 def trend_groups_latest(prices: DataFrame, listings: DataFrame) -> DataFrame:
@@ -175,7 +194,7 @@ def run_trend_group_members(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_first_groups(spark: SparkSession, root: str) -> DataFrame:
-    return first_groups(trend_groups(*_tables(spark, root)))
+    return first_company_groups(company_trend(*_tables(spark, root)))
 
 
 def run_trend_groups_latest(spark: SparkSession, root: str) -> DataFrame:

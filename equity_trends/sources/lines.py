@@ -33,8 +33,9 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DATE_FORMAT = "yyyy-MM-dd"
 
-# A double-quoted CSV field, including doubled quotes inside it.
-QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+# A double-quoted CSV field, including doubled quotes inside it, after its
+# separator.  A quote further on in a field is plain text.
+QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+(?:"|$)'
 
 
 def parse_double(text: Column) -> Column:
@@ -59,7 +60,7 @@ def _blank_to_null(text: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """Number of CSV fields in a line: commas outside quoted fields, plus one."""
-    unquoted = F.regexp_replace(line, QUOTED_FIELD, "")
+    unquoted = F.regexp_replace(line, QUOTED_FIELD, "$1")
     return F.size(F.split(unquoted, ",", -1)).cast("int")
 
 

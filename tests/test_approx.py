@@ -21,6 +21,16 @@ def test_ticker_count_within_five_percent(spark, sf):
         assert abs(approx[key] - n) <= 0.05 * n
 
 
+def test_ticker_count_of_a_large_sector(spark):
+    # Made-up tickers, all in one sector.
+    ids = spark.range(100_000).selectExpr("concat('T', id) AS ticker")
+    prices = ids.selectExpr("ticker", "1.0D AS open", "1.0D AS close", "1.0D AS adj_close", "1.0D AS low",
+                            "1.0D AS high", "1L AS volume", "DATE'2015-06-01' AS date")
+    listings = ids.selectExpr("ticker", "'X' AS exchange", "ticker AS name", "'S' AS sector", "'I' AS industry")
+    [row] = st.sector_ticker_count_approx(prices, listings).collect()
+    assert abs(row["n_tickers"] - 100_000) <= 5_000
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_median_is_a_change_near_the_middle(spark, sf):
     root = data_root(sf)

@@ -40,6 +40,12 @@ def test_top_k_is_a_per_partition_top_k(spark):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_names_are_gathered_for_the_first_groups_only(spark):
+    plan = _plan(tg.run_first_groups(spark, data_root("sf0.001")))
+    assert 0 <= plan.index("collect_list") < plan.index("TakeOrderedAndProject")
+    assert plan.count("TakeOrderedAndProject") == 1
+
+
 def test_aggregations_combine_before_the_shuffle(spark):
     plan = _plan(st.run_sector_trends(spark, data_root("sf0.001")))
     assert "partial_min(struct(date" in plan and "partial_sum" in plan
