@@ -39,7 +39,8 @@ SAMPLE_PER_LANGUAGE = 2_000
 MAX_WORDS = 30_000
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
+BLOCK_BYTES = 2 << 20
 
 
 def bare(word: str) -> str:
@@ -151,7 +152,7 @@ def language_column(spark: SparkSession, model: LanguageModel, text: Column | st
     def identify(texts: pa.Array) -> pa.Array:
         langs: list[str] = []
         scores = [np.empty(0)]
-        for _, block in text_blocks(texts):
+        for _, block in text_blocks(texts, BLOCK_BYTES):
             found, score = shared.value.classify(block)
             langs += found
             scores.append(score)

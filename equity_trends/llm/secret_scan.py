@@ -309,23 +309,22 @@ def secrets_column(spark: SparkSession, model: Field | None, text: Column | str
 
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """``text`` with each span replaced by ``mark``; overlapping spans leave one mark."""
-
-    @F.arrow_udf("string")
-    def hide(texts: pa.Array, found: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), found.to_pylist())
-        return pa.array([_hidden(t, s, mark) if s else t for t, s in pairs], pa.string())
-
-    return hide(text, spans)
+    """``text`` with each span replaced by ``mark``; overlapping spans leave one mark.
 
+    Built from SQL functions, so that finding and hiding secrets takes one Python process a task, not two.
+    """
 
-def _hidden(text: str, spans: list[dict], mark: str) -> str:
-    parts, end = [], 0
-    for span in spans:
-        if span["start"] >= end:
-            parts += [text[end : span["start"]], mark]
-        end = max(end, span["end"])
-    return "".join([*parts, text[end:]])
+    def hide(done: Column, span: Column) -> Column:
+        between = F.substring(text, done["end"] + 1, span["start"] - done["end"])
+        longer = F.concat(done["text"], between, F.lit(mark))
+        return F.struct(
+            F.when(span["start"] >= done["end"], longer).otherwise(done["text"]).alias("text"),
+            F.greatest(done["end"], span["end"]).alias("end"),
+        )
+
+    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
+    whole = F.aggregate(spans, nothing, hide, lambda d: F.concat(d["text"], F.substring(text, d["end"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
 def run_secret_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 600_000
+CACHED_PIECES = 300_000
 ENCODED_TOGETHER = 2_000
 BLANK = r"[\s\p{Z}\x0b\x1c-\x1f\x{85}]"
 NOT_CUT = rf"{BLANK} (?:{BLANK}|$)"
