@@ -13,6 +13,19 @@ from pyspark.sql import functions as F
 from equity_trends.schemas import LISTING_COLUMNS, PRICE_COLUMNS
 
 
+def _landed_last(valid_drops: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The restated (ticker, date) keys, and the rows of the file that landed last for each."""
+    source = F.struct(F.col("landed_at").alias("landed_at"), F.col("file_name").alias("file_name"))
+    winners = valid_drops.groupBy("ticker", "date").agg(F.max(source).alias("_winner"))
+    chosen = valid_drops.join(winners, ["ticker", "date"]).where(source == F.col("_winner"))
+    return winners.select("ticker", "date"), chosen
+
+
+def latest_drop_rows(valid_drops: DataFrame) -> DataFrame:
+    """For each restated (ticker, date), the valid rows of the file that landed last, repeats kept."""
+    return _landed_last(valid_drops)[1]
+
+
 def upsert_price_drops(prices: DataFrame, valid_drops: DataFrame) -> DataFrame:
     """The price history with every ticker-day that the drops restate replaced.
 
@@ -22,10 +35,8 @@ def upsert_price_drops(prices: DataFrame, valid_drops: DataFrame) -> DataFrame:
     The drops are small next to the history, so the anti-join can broadcast
     their keys whenever their measured size allows.
     """
-    source = F.struct(F.col("landed_at").alias("landed_at"), F.col("file_name").alias("file_name"))
-    winners = valid_drops.groupBy("ticker", "date").agg(F.max(source).alias("_winner"))
-    chosen = valid_drops.join(winners, ["ticker", "date"]).where(source == F.col("_winner"))
-    kept = prices.join(winners.select("ticker", "date"), ["ticker", "date"], "left_anti")
+    restated, chosen = _landed_last(valid_drops)
+    kept = prices.join(restated, ["ticker", "date"], "left_anti")
     return kept.select(*PRICE_COLUMNS).unionByName(chosen.select(*PRICE_COLUMNS))
 
 

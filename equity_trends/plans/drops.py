@@ -84,7 +84,8 @@ def replace_table(spark: SparkSession, name: str, rows: DataFrame, location: str
     """
     rows.write.mode("errorifexists").parquet(location)
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=location, source="parquet")

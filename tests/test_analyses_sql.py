@@ -5,11 +5,13 @@ from conftest import data_root
 from oracle import assert_matches_sql
 
 from equity_trends.plans import data_quality as dq
+from equity_trends.plans import drawdown
 from equity_trends.plans import reports as rp
 from equity_trends.plans import sector_trends as st
 from equity_trends.plans import trend_groups as tg
 
 ORACLES = [
+    (drawdown.run_max_drawdown, drawdown.MAX_DRAWDOWN_SQL),
     (st.run_sector_trends, st.SECTOR_TRENDS_SQL),
     (st.run_sector_trends_2008_2018, st.SECTOR_TRENDS_2008_2018_SQL),
     (st.run_join_sector, st.JOIN_SECTOR_SQL),
