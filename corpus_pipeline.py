@@ -23,8 +23,11 @@ ROW = "_stored_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs``, as read from files, with a number for each row that is the same in every reading."""
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    """``docs`` with a number for each row, stored so that it is the same in every reading.
+
+    The numbers follow from how files are split among tasks, which changes with the cores at hand.
+    """
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
