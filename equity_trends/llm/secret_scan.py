@@ -8,13 +8,14 @@ like settings or code; the best sequence of tags is decoded by Viterbi.  Secrets
 that only the field finds are added under the kind ``other``; those of the
 patterns always stay.
 
-The field is trained on what the patterns find in at most ``SAMPLE_TEXTS``
-texts, against look-alikes such as addresses and numbers.  Most texts cannot
+The field is trained on what the patterns find, against look-alikes such as
+addresses and numbers.  It learns from at most ``SAMPLE_TEXTS`` texts with a known
+secret and as many without, so secrets may be as rare as they like.  Most texts cannot
 hold a secret: where no word's best score as a secret, with all it could gain
 from the transitions, reaches its score as an ordinary word, the best sequence
 is known to be O throughout and decoding is skipped.
 
-Edge cases: null and empty texts hold no secrets; if the sample holds no secret
+Edge cases: null and empty texts hold no secrets; if no text holds a secret
 to learn from, only the patterns are used.  Texts are read whole and one by
 one, so repeated rows and extra columns have no effect.
 """
@@ -273,7 +274,7 @@ def train_field(examples: list[tuple[list[str], list[int], int]], passes: int =
 
 
 def fit_secrets(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> Field | None:
-    """Train on at most ``texts`` rows of ``docs``; None if they hold no secret."""
+    """Train on at most ``texts`` rows of ``docs`` with a known secret and as many without; None if no row has one."""
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,8 +283,12 @@ def fit_secrets(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> Field | None:
             types = [pa.list_(pa.string()), pa.list_(pa.int32()), pa.int32()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["words", "tags", "level"])
 
-    usable = docs.where(F.length("text") > 0).select("text", F.lit(0).alias("all"))
-    sample = bounded_sample(usable, "all", texts).select("text")
+    @F.arrow_udf("boolean")
+    def has_known_secret(column: pa.Array) -> pa.Array:
+        return pa.array([bool(known_secrets(t.as_py() or "")) for t in column], pa.bool_())
+
+    usable = docs.where(F.length("text") > 0).select("text", has_known_secret("text").alias("known"))
+    sample = bounded_sample(usable, "known", texts).select("text")
     rows = sorted(map(tuple, sample.mapInArrow(examples, "words array<string>, tags array<int>, level int").collect()))
     return train_field(rows) if any(any(tags) for _, tags, _ in rows) else None
 
