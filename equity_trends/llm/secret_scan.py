@@ -1,8 +1,10 @@
 """Finding passwords, keys and tokens in text with a linear-chain conditional random field.
 
 Fixed patterns find the secrets that have a known form (``PATTERNS``).  The field
-reads the text as white-space separated words and tags each as the beginning
-of a secret (B), its continuation (I) or outside (O).  A word is scored by its
+reads the text as words and tags each as the beginning of a secret (B), its
+continuation (I) or outside (O).  Words end at white space, quotes, brackets and
+the like, and after = and :, so that in settings, query strings and JSON without
+blanks every value is a word of its own.  A word is scored by its
 shape and length, by the words beside it and by how much the whole text looks
 like settings or code; the best sequence of tags is decoded by Viterbi.  Secrets
 that only the field finds are added under the kind ``other``; those of the
@@ -23,17 +25,19 @@ one, so repeated rows and extra columns have no effect.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equity_trends.llm import spans as span_columns
 from equity_trends.llm.samples import bounded_sample
-from equity_trends.llm.words import split_words, text_blocks
+from equity_trends.llm.words import Words, split_words, text_blocks
 from equity_trends.sources.tables import table_path
 
 SAMPLE_TEXTS = 6_000
@@ -46,7 +50,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 NAMES = ["password", "passwd", "secret", "token", "api_key", "apikey"]
 VALUE = re.compile(r"[A-Za-z0-9+/_.-]{12,}={0,2}")
-WORD = re.compile(r"\S+")
+BETWEEN = r"""["'`,;&{}()\[\]<>|?\\]"""
+WORD = re.compile(rf"[^\s=:{BETWEEN[1:]}+[=:]*|[=:]+")
+SETTING = r"[={]|;[!-~]"  # signs of settings or code rather than prose
 AROUND = 4
 AROUND_WORDS = "\"'`,.;:!?()[]{}<>%$#*&|~"
 TAGS = 3  # O, B, I
@@ -92,8 +98,12 @@ def own_features(word: str) -> list[str]:
 def neighbour_features(word: str) -> list[str]:
     """What a word says about the words beside it."""
     core = word.strip(AROUND_WORDS.replace(":", ""))
-    if core in ("=", ":") or core.lower().rstrip(":=") in NAMES:
-        return [f"word {core.lower()}"]
+    name = core.lower().rstrip(":=")
+    features = [f"word {name}"] if name in NAMES else []
+    if core.endswith(("=", ":")):
+        features.append("assigns")
+    if features:
+        return features
     return [f"like {shape(core)[:2]}"]
 
 
@@ -105,9 +115,9 @@ def features_key(word: str) -> str | tuple:
     return word
 
 
-def is_setting(word: str) -> bool:
-    """Whether a word looks like settings or code rather than prose."""
-    return "=" in word or "{" in word or ";" in word[:-1]
+def split_values(texts: pa.Array) -> Words:
+    """The matches of ``WORD`` in each text."""
+    return split_words(pc.replace_substring_regex(texts, f"{BETWEEN}|([=:]+)", r"\1 "), lower=False)
 
 
 @dataclass
@@ -137,7 +147,7 @@ class Field:
 
     def emissions(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tag scores of all words of the texts, and where each text's words start."""
-        words = split_words(texts, lower=False)
+        words = split_values(texts)
         vocabulary = words.vocabulary.to_pylist()
         if not len(words.codes):
             return np.zeros((0, TAGS)), words.starts
@@ -150,8 +160,8 @@ class Field:
         edge = inner[inner > 0]  # a text's first word has none before it, its last none after it
         total[edge] -= table[words.codes[edge - 1], 1]
         total[edge - 1] -= table[words.codes[edge], 2]
-        settings = np.array([is_setting(w) for w in vocabulary])[words.codes]
-        share = np.bincount(words.owners, weights=settings, minlength=len(counts)) / np.maximum(counts, 1)
+        signs = pc.fill_null(pc.count_substring_regex(texts, SETTING), 0).to_numpy(zero_copy_only=False)
+        share = signs / np.maximum(counts, 1)
         return total + self.file_scores(file_level(share))[words.owners], words.starts
 
     def decode(self, scores: np.ndarray) -> np.ndarray:
@@ -191,10 +201,7 @@ def secrets_of_tags(text: str, tags: np.ndarray) -> list[tuple[str, int, int]]:
         return []
     found = []
     for i in np.flatnonzero(tags):
-        values = list(VALUE.finditer(words[i].group()))
-        if values:
-            start, end = max((m.span() for m in values), key=lambda s: s[1] - s[0])
-            found.append((OTHER, words[i].start() + start, words[i].start() + end))
+        found += [(OTHER, *m.span()) for m in VALUE.finditer(text, *words[i].span())]
     return found
 
 
@@ -205,13 +212,14 @@ def _windows(text: str) -> Iterator[tuple[list[str], list[int], int]]:
     if not words:
         return
     tags = [O] * len(words)
+    starts, ends = [w.start() for w in words], [w.end() for w in words]
     for kind, start, end in known:
         if kind == "assign":
             start = end - len(ASSIGN.match(text, start)[2])
-        inside = [i for i, w in enumerate(words) if w.start() < end and w.end() > start]
+        inside = range(bisect_right(ends, start), bisect_left(starts, end))
         for i in inside:
             tags[i] = 1 if i == inside[0] else 2
-    level = int(file_level(np.array(sum(is_setting(w.group()) for w in words) / len(words))))
+    level = int(file_level(np.array(len(re.findall(SETTING, text)) / len(words))))
     marked = [i for i, t in enumerate(tags) if t == 1]
     alike = [i for i, w in enumerate(words) if not tags[i] and any(map(str.isdigit, w.group()))]
     for i in marked + alike[:2] + [len(words) // 2][:middle]:
