@@ -7,10 +7,11 @@
 3. Boosted trees judge the proposals by their format and by the words and
    characters around them.  They learn from a bounded sample of proposals, those
    that overlap a checked finding against the others, and are written out as
-   plain conditional expressions.
-4. A threshold is set on proposals kept from training, so that at most
-   ``FALSE_SHARE`` of the unchecked ones pass.  Those that pass and overlap no
-   checked finding are added under the kind ``other``.
+   plain conditional expressions.  Checked addresses are also shown in the forms
+   that no pattern knows, with (at) for @.
+4. A threshold is set so that ``KEPT_SHARE`` of the checked proposals kept from
+   training pass, in all their forms.  However many others pass, those that overlap
+   no checked finding are added under the kind ``other``.
 
 All steps are expressions over one row, so no text is moved and a document
 with very many findings stays one row.
@@ -39,7 +40,7 @@ OTHER = "other"
 SAMPLE_PROPOSALS = 4_000
 TREES = 10
 DEPTH = 3
-FALSE_SHARE = 0.01
+KEPT_SHARE = 0.95
 
 # Repetitions are possessive and begin where a run begins: the matches are those
 # of the plain patterns, in time that grows with the text and not its square.
@@ -54,7 +55,7 @@ GENERATORS = {
     "addresses": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?(?:@|[(\[]at[)\]])\x20?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+",
 }
 CONTEXT = r"(?i)(phone|tel|call|mobile|fax|card|visa|account|iban|mail|contact|host|server|address|\bip\b)[^\n]{0,12}$"
-FEATURES = ["digits", "runs", "longest", "signs", "letters", "dots", "hyphens", "brackets", "named", "glued"]
+FEATURES = ["digits", "runs", "longest", "signs", "letters", "dots", "hyphens", "brackets", "named", "glued", "checksum"]
 
 
 def _worth_a_look(kind: str, text: Column) -> Column:
@@ -120,10 +121,23 @@ def _features(value: Column, before: Column, after: Column) -> list[Column]:
         F.coalesce(F.array_max(F.transform(runs, lambda run: F.length(run))), F.lit(0)).cast("double"),
         count(r"[\p{L}0-9]"), count(r"\P{L}"), count("[^.]"), count("[^-]"), count("[^()]"),
         F.right(before, F.lit(40)).rlike(CONTEXT).cast("double"), glued.cast("double"),
+        _is_valid("card", value).cast("double"),
     ]
     return [v.alias(name) for v, name in zip(values, FEATURES)]
 
 
+def _in_all_forms(proposals: DataFrame) -> DataFrame:
+    """Checked addresses once more for each way to write (at), as their features would be then.
+
+    Phone numbers need no copy: a proposal begins at the first digit, with or without a plus sign.
+    """
+    forms = [(0, 0, 0), *[(2, signs, brackets) for signs in (1, 3) for brackets in (0, 2)]]
+    more = [F.struct(*[F.lit(n).alias(name) for n, name in zip(f, ["letters", "signs", "brackets"])]) for f in forms]
+    rewritten = (F.col("label") == 1) & (F.col("address") == 1)
+    each = proposals.withColumn("_more", F.explode(F.when(rewritten, F.array(*more)).otherwise(F.array(more[0]))))
+    return each.withColumns({n: F.col(n) + F.col(f"_more.{n}") for n in ["letters", "signs", "brackets"]}).drop("_more")
+
+
 def _as_span(rank: int, kind: str):
     return lambda s: F.struct(s["start"], F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), s["end"])
 
@@ -146,7 +160,8 @@ def propose(docs: DataFrame) -> DataFrame:
     gaps = {f"_{k}_gaps": F.when(F.size(f"_{k}") > 0, F.split("text", p, -1)) for k, p in patterns.items()}
     found = found.withColumns(gaps)
     checked = [_checked(rank, kind) for rank, kind in enumerate(KINDS)]
-    proposals = F.concat(*[_located(name, _features) for name in GENERATORS])
+    described = lambda name: lambda *found: [*_features(*found), F.lit(int(name == "addresses")).alias("address")]
+    proposals = F.concat(*[_located(name, described(name)) for name in GENERATORS])
     return found.select("doc_id", F.array_sort(F.concat(*checked)).alias("base"), proposals.alias("proposals"))
 
 
@@ -170,11 +185,11 @@ def fit_judge(proposed: DataFrame, sample: int = SAMPLE_PROPOSALS):
     """
     each = proposed.select("doc_id", "base", F.explode("proposals").alias("p"))
     label = _overlaps("base", F.col("p")).cast("double").alias("label")
-    drawn = bounded_sample(each.select("doc_id", "p.start", *[f"p.{f}" for f in FEATURES], label), "label", sample)
+    each = each.select("doc_id", "p.start", "p.address", *[f"p.{f}" for f in FEATURES], label)
     kept = F.pmod(F.xxhash64("doc_id", "start"), F.lit(4)) == 0
-    # At most 2 * sample rows, read many times in training: one file.
-    drawn = stored(drawn.withColumn("kept", kept).coalesce(1), "proposal-sample")
-    training = drawn.where(~F.col("kept"))
+    # At most 6 * sample rows, read many times in training: one file.
+    drawn = bounded_sample(each.where(~kept), "label", sample)
+    training = stored(_in_all_forms(drawn).coalesce(1), "proposal-sample")
     if training.select("label").distinct().count() < 2:
         return None
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(training)
@@ -184,10 +199,9 @@ def fit_judge(proposed: DataFrame, sample: int = SAMPLE_PROPOSALS):
     def score(feature) -> Column:
         return reduce(lambda a, b: a + b, [F.lit(w) * _written_out(root, feature) for w, root in roots])
 
-    unchecked = drawn.where(F.col("kept") & (F.col("label") == 0)).select(score(F.col).alias("score"))
-    limit = unchecked.agg(F.percentile("score", F.lit(1 - FALSE_SHARE))).first()[0]
-    least = max(0.0, limit or 0.0)
-    return lambda proposal: score(lambda name: proposal[name]) > least
+    checked = _in_all_forms(each.where(kept & (F.col("label") == 1))).select(score(F.col).alias("score"))
+    least = checked.agg(F.percentile("score", F.lit(1 - KEPT_SHARE))).first()[0] or 0.0
+    return lambda proposal: score(lambda name: proposal[name]) >= least
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
