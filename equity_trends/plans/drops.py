@@ -137,14 +137,6 @@ def _run_name(base: str) -> str:
     return f"{base}_{uuid.uuid4().hex[:12]}"
 
 
-def run_upsert_price_drops(spark: SparkSession, root: str) -> DataFrame:
-    """Register the stored history as a table, merge the drops into it, return the table."""
-    table = _run_name("daily_prices")
-    register_table(spark, table, table_path(root, "daily_prices"))
-    location = fresh_folder(spark, "daily_prices")
-    return conform(apply_price_drops(spark, table, load_drops(spark, root, PRICE_DROPS), location), PRICE_SCHEMA)
-
-
 def run_upsert_listing_drops(spark: SparkSession, root: str) -> DataFrame:
     """Register the stored listings as a table, merge the drops into it, return the table."""
     table = _run_name("stock_listings")

@@ -8,7 +8,7 @@ import pytest
 from conftest import data_root
 from oracle import assert_same_rows
 
-from equity_trends.plans import drops
+from equity_trends.plans import drops, monthly_history
 from equity_trends.plans import sector_trends as st
 from equity_trends.plans import ticker_stats as ts
 from equity_trends.schemas import PRICE_COLUMNS
@@ -71,7 +71,7 @@ def test_upsert_price_drops_and_repeat(spark, sf):
     root = data_root(sf)
     history = pd.read_parquet(os.path.join(root, "daily_prices.parquet"))
     want = brute.upsert_prices(history, _valid_drops(sf))
-    merged = drops.run_upsert_price_drops(spark, root)
+    merged = monthly_history.run_upsert_price_drops(spark, root)
     assert_same_rows(_spark_rows(merged), want[PRICE_COLUMNS])
     again = drops.merged_prices(merged, load_drops(spark, root, "price_drops"))
     assert_same_rows(_spark_rows(again), want[PRICE_COLUMNS])
