@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 
 def _below(path, folder: str):
-    """The part of a file URI below ``folder`` (scheme and authority ignored)."""
+    """The part of a file URI below ``folder`` (scheme and authority ignored), with its characters restored."""
+    path = F.url_decode(F.regexp_replace(path, r"\+", "%2B"))  # a plus sign would become a blank
     base = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:/*", "/", folder.rstrip("/"))
     return F.regexp_extract(path, re.escape(base) + "/(.*)$", 1)
 
@@ -68,9 +69,10 @@ def stream_landed_files(spark: SparkSession, folder: str, files_per_batch: int |
     """Text records of files arriving under ``folder``; each file lands whole in one micro-batch.
 
     Line numbers need the whole batch, so they are assigned per micro-batch
-    with ``number_lines`` (see ``streaming.PriceDropIngest.start_from_files``).
+    with ``number_lines`` (see ``streaming.PriceFileIngest``).
     """
-    reader = spark.readStream
+    # Without an age limit, a file that keeps an old time stamp when it is copied is still new.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return file_records(reader.text(folder, recursiveFileLookup=True), folder)

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from equity_trends.schemas import LISTING_COLUMNS, PRICE_COLUMNS
+from equity_trends.schemas import LISTING_COLUMNS, PARSED_PRICE_SCHEMA, PRICE_COLUMNS
+from equity_trends.sources.validation import is_valid, rejection_reason
 
 # CSV dialect of the price and listing files.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -26,6 +27,12 @@ CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 PRICE_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in PRICE_COLUMNS])
 LISTING_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LISTING_COLUMNS])
 
+# What becomes of a landed line, and the columns of lines that have been judged.
+LOADED, REJECTED, HEADER = "loaded", "rejected", "header"
+JUDGED = T.StructType(
+    PARSED_PRICE_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in ("outcome", "reason", "line")]
+)
+
 # Accepted spellings of numbers and dates.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 SPECIAL_DOUBLE_TEXT = r"^[+-]?(NaN|Infinity)$"
@@ -115,6 +122,30 @@ def parse_price_lines(raw: DataFrame, keep_line: bool = False) -> DataFrame:
     )
 
 
+def judge_price_lines(raw: DataFrame) -> DataFrame:
+    """Every landed price line, header lines too, parsed once and with its ``outcome``.
+
+    Columns: file_name, line_no, landed_at, the eight typed price columns, outcome
+    (``LOADED``, ``REJECTED`` or ``HEADER``) and, for rejected lines, the reason
+    and the raw line.
+    """
+    header = F.coalesce(is_price_header(F.col("_f")), F.lit(False)).alias("_header")
+    typed = _split_prices(raw).select(
+        "file_name", "line_no", "landed_at", "line", header, *typed_price_fields(F.col("_f"))
+    )
+    outcome = F.when(F.col("_header"), HEADER).when(is_valid(), LOADED).otherwise(REJECTED)
+    rejected = lambda value: F.when(F.col("outcome") == REJECTED, value)
+    return typed.withColumn("outcome", outcome).select(
+        "file_name",
+        "line_no",
+        "landed_at",
+        *PRICE_COLUMNS,
+        "outcome",
+        rejected(rejection_reason()).alias("reason"),
+        rejected(F.col("line")).alias("line"),
+    )
+
+
 def parse_listing_lines(raw: DataFrame) -> DataFrame:
     """Landed listing lines parsed with proper quoting, header lines dropped.
 

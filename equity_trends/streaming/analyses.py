@@ -19,6 +19,7 @@ from equity_trends.operators.summaries import summary_change
 from equity_trends.plans import sector_trends as st
 from equity_trends.plans import ticker_stats as ts
 from equity_trends.plans import trend_groups as tg
+from equity_trends.streaming.batches import StoredBatches
 from equity_trends.streaming.summaries import SummaryStream
 
 
@@ -34,25 +35,23 @@ class TickerStatsStream:
         self.summaries = SummaryStream(f"{self.folder}/state", ["ticker"], lambda s: date_window(s, start, end))
 
     @property
-    def rankings(self) -> str:
-        return f"{self.folder}/rankings"
+    def published_stats(self) -> StoredBatches:
+        """The statistics of all tickers as of each batch."""
+        return StoredBatches(f"{self.folder}/published")
 
     def stats(self, spark: SparkSession, as_of: int | None = None) -> DataFrame:
         return ts.finish_ticker_stats(self.summaries.current(spark, as_of))
 
     def _publish(self, spark: SparkSession, batch_id: int) -> None:
-        ranked = ts.rank_by_change(self.stats(spark, batch_id))
-        ranked.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.rankings)
+        self.published_stats.write(batch_id, self.stats(spark, batch_id))
 
     def start(self, prices: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         return self.summaries.start(prices, trigger, on_batch=self._publish)
 
     def published(self, spark: SparkSession) -> DataFrame:
-        """The ranking published after the latest batch, best change first."""
-        rows = spark.read.parquet(self.rankings)
-        latest = rows.agg(F.max("batch_id").alias("b"))
-        current = rows.join(latest, rows["batch_id"] == latest["b"]).dropDuplicates(["ticker"])
-        return current.select(*ts.STATS_COLUMNS).orderBy(*ts.rank_order())
+        """The statistics published after the latest batch, best change first."""
+        latest = max(self.published_stats.folders(spark))
+        return self.published_stats.read(spark, after=latest - 1).orderBy(*ts.rank_order())
 
 
 class SectorTrendsStream:

@@ -7,31 +7,27 @@ row is simply one more row for its key -- no watermark, nothing dropped.
 
 Durability: Spark's state store lives in the query's checkpoint folder.  In
 update mode each batch emits the full current summary of every key it
-changed; ``foreachBatch`` appends those rows to ``updates/`` tagged with the
-batch id.  After a stop, the restarted query resumes from its last committed
-batch; a batch that was written but not committed runs again and appends the
-same rows under the same id.  Readers take, per key, the rows of the highest
-batch id, so the current summaries neither lose nor double-count a row.
-
-Updates are partitioned by batch id, and every ``compact_every`` batches the
-latest summary per key is appended to ``snapshots/`` under that batch id.
-Readers start from the newest snapshot and read only the update partitions
-after it, so reading stays proportional to the number of keys plus recent
-changes instead of growing with the stream's age.  A replayed compaction
-appends identical rows, which readers collapse like replayed updates.
+changed, and ``foreachBatch`` stores them as one batch (see ``batches``).  After a
+stop, the restarted query resumes from its last committed batch; one that was
+stored but not committed runs again without effect.  Readers take, per key, the
+summary of its latest batch, so none loses or double-counts a row.
+
+Every ``compact_every`` batches the latest summary per key is stored as a
+snapshot.  Readers start from the newest snapshot and read only the batches after
+it, so reading stays proportional to the number of keys plus recent changes
+instead of growing with the stream's age.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from equity_trends.functions import SUMMARY_COLUMNS, summary_aggs
+from equity_trends.streaming.batches import StoredBatches
 
 
 class SummaryStream:
@@ -58,12 +54,14 @@ class SummaryStream:
         return f"{self.folder}/checkpoint"
 
     @property
-    def updates(self) -> str:
-        return f"{self.folder}/updates"
+    def updates(self) -> StoredBatches:
+        """The summaries that each batch changed."""
+        return StoredBatches(f"{self.folder}/updates")
 
     @property
-    def snapshots(self) -> str:
-        return f"{self.folder}/snapshots"
+    def snapshots(self) -> StoredBatches:
+        """The latest summary per key as of some batches."""
+        return StoredBatches(f"{self.folder}/snapshots")
 
     def start(
         self,
@@ -79,8 +77,7 @@ class SummaryStream:
         state = self.prepare(prices).groupBy(*self.keys).agg(*summary_aggs())
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            tagged.write.mode("append").partitionBy("batch_id").parquet(self.updates)
+            self.updates.write(batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
             if self.compact_every and (batch_id + 1) % self.compact_every == 0:
                 self.compact(batch.sparkSession, batch_id)
             if on_batch is not None:
@@ -92,36 +89,21 @@ class SummaryStream:
         return writer.start()
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Append the latest summary per key as of ``batch_id`` as a snapshot."""
-        latest = self._latest(spark, batch_id).withColumn("upto", F.lit(batch_id).cast("bigint"))
-        latest.write.mode("append").partitionBy("upto").parquet(self.snapshots)
-
-    def _snapshot_upto(self, spark: SparkSession, as_of: int | None) -> int | None:
-        try:
-            marks = spark.read.parquet(self.snapshots).select("upto")
-        except AnalysisException:
-            return None
-        if as_of is not None:
-            marks = marks.where(F.col("upto") <= as_of)
-        return marks.agg(F.max("upto").alias("m")).first()["m"]
+        """Store the latest summary per key as of ``batch_id`` as a snapshot."""
+        self.snapshots.write(batch_id, self._latest(spark, batch_id))
 
     def _latest(self, spark: SparkSession, as_of: int | None) -> DataFrame:
         """Keys, summary columns and the batch id of each key's latest summary."""
-        upto = self._snapshot_upto(spark, as_of)
-        columns = [*self.keys, *SUMMARY_COLUMNS, "batch_id"]
-        rows = spark.read.parquet(self.updates)
-        parts = []
-        if upto is not None:
-            snapshot = spark.read.parquet(self.snapshots).where(F.col("upto") == upto)
-            parts.append(snapshot.select(*columns))
-            rows = rows.where(F.col("batch_id") > upto)
-        if as_of is not None:
-            rows = rows.where(F.col("batch_id") <= as_of)
-        parts.append(rows.select(*columns))
-        union = reduce(lambda a, b: a.unionByName(b), parts)
-        keep = F.struct(*SUMMARY_COLUMNS, F.col("batch_id").cast("bigint").alias("batch_id"))
-        latest = union.groupBy(*self.keys).agg(F.max_by(keep, F.col("batch_id").cast("bigint")).alias("_s"))
-        return latest.select(*self.keys, *[F.col(f"_s.{c}").alias(c) for c in [*SUMMARY_COLUMNS, "batch_id"]])
+        marks = [b for b in self.snapshots.folders(spark) if as_of is None or b <= as_of]
+        upto = max(marks, default=-1)
+        rows = self.updates.read(spark, after=upto, upto=as_of)
+        if marks:
+            snapshot = self.snapshots.read(spark, after=upto - 1, upto=upto)
+            rows = snapshot if rows is None else snapshot.unionByName(rows)
+        if rows is None:
+            raise ValueError("the stream has not stored a batch yet")
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*SUMMARY_COLUMNS, "batch_id"), "batch_id").alias("_s"))
+        return latest.select(*self.keys, "_s.*")
 
     def current(self, spark: SparkSession, as_of: int | None = None) -> DataFrame:
         """The latest summary per key (up to batch ``as_of`` when given)."""

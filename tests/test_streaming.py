@@ -10,7 +10,16 @@ from equity_trends.plans import ticker_stats as ts
 from equity_trends.plans import trend_groups as tg
 from equity_trends.schemas import DROP_SCHEMA, LISTING_SCHEMA, PRICE_SCHEMA
 from equity_trends.sources import parse_price_lines, quarantine_price_lines, valid_prices
-from equity_trends.streaming import PriceDropIngest, SectorTrendsStream, TickerStatsStream, TrendGroupsStream, landed_lines
+from equity_trends.sources.landing import read_landed_files, stream_landed_files
+from equity_trends.streaming import (
+    PriceDropIngest,
+    PriceFileIngest,
+    SectorTrendsStream,
+    StoredBatches,
+    TickerStatsStream,
+    TrendGroupsStream,
+    landed_lines,
+)
 
 D = dt.date
 
@@ -91,15 +100,41 @@ def test_replayed_batch_does_not_double_count(spark, scratch):
     query = job.start(spark.readStream.schema(PRICE_SCHEMA).parquet(landing))
     query.processAllAvailable()
     query.stop()
-    updates = spark.read.parquet(job.summaries.updates)
-    last = updates.agg({"batch_id": "max"}).first()[0]
-    replay = updates.where(f"batch_id = {last}")
-    replay.write.mode("append").partitionBy("batch_id").parquet(job.summaries.updates)
+    updates = job.summaries.updates
+    last, folder = max(updates.folders(spark).items())
+    updates.write(last, spark.read.parquet(folder))
+    assert len(os.listdir(f"{updates.folder}/rows")) == last + 1
     listings = spark.createDataFrame(LISTING_ROWS, LISTING_SCHEMA)
     prices = spark.createDataFrame(PRICE_ROWS, PRICE_SCHEMA)
     assert_same_rows(job.result(spark, listings).toPandas(), st.sector_trends(prices, listings).toPandas())
 
 
+def test_a_batch_is_stored_once_and_only_when_finished(spark, scratch, monkeypatch):
+    batches = StoredBatches(os.path.join(scratch, "batches"))
+    assert batches.read(spark) is None
+    read = lambda **of: sorted(r.id for r in batches.read(spark, **of).collect())
+    batches.write(0, spark.range(3))
+    # A made-up crash: rows of batch 1 are written, but its folder is never named.
+    spark.range(100, 105).write.parquet(f"{batches.folder}/rows/1-stopped")
+    assert read() == [0, 1, 2]
+    batches.write(1, spark.range(10, 12))
+    batches.write(1, spark.range(10, 12))
+    # Two attempts that finish at the same time both name a folder: the first counts.
+    monkeypatch.setattr(StoredBatches, "folders", lambda self, spark: {})
+    batches.write(1, spark.range(10, 12))
+    monkeypatch.undo()
+    assert read() == [0, 1, 2, 10, 11]
+    assert read(after=0) == [10, 11] and read(upto=0) == [0, 1, 2]
+
+
+def test_file_names_keep_their_characters(spark, scratch):
+    name = "in coming/a+b %41 é.csv"
+    os.makedirs(os.path.join(scratch, "land", "in coming"))
+    with open(os.path.join(scratch, "land", name), "w") as f:
+        f.write("x\n")
+    assert [r.file_name for r in read_landed_files(spark, os.path.join(scratch, "land")).collect()] == [name]
+
+
 def test_price_drop_ingest_is_exactly_once(spark, scratch):
     at = dt.datetime(2019, 4, 2, 6, 0, 0, 123456)
     # Made-up landed files, one with a malformed line and a mid-file header.
@@ -129,8 +164,6 @@ def test_price_drop_ingest_is_exactly_once(spark, scratch):
 
 
 def test_ingest_straight_from_landed_csv_files(spark, scratch):
-    from equity_trends.sources.landing import read_landed_files, stream_landed_files
-
     # Made-up landed CSV files, with a mid-file header, a quoted ticker and Windows line breaks.
     files = {
         "incoming/prices/2019-04-01/batch-000-01.csv": "ticker,open,close,adj_close,low,high,volume,date\nAAA,1,2,3,4,5,6,2019-04-01\nBBB,1,abc,3,4,5,6,2019-04-01\n",
@@ -138,14 +171,14 @@ def test_ingest_straight_from_landed_csv_files(spark, scratch):
     }
     landing = os.path.join(scratch, "landing")
     stamp = dt.datetime(2019, 4, 3, 6, 30, tzinfo=dt.timezone.utc).timestamp()
-    job = PriceDropIngest(os.path.join(scratch, "out"))
+    job = PriceFileIngest(os.path.join(scratch, "out"))
     for name, text in files.items():
         path = os.path.join(landing, name)
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", newline="") as f:
             f.write(text)
         os.utime(path, (stamp, stamp))
-        query = job.start_from_files(stream_landed_files(spark, landing, files_per_batch=1))
+        query = job.start(stream_landed_files(spark, landing, files_per_batch=1))
         query.processAllAvailable()
         query.stop()
     lines = read_landed_files(spark, landing)
@@ -155,11 +188,15 @@ def test_ingest_straight_from_landed_csv_files(spark, scratch):
     assert {r["landed_at"] for r in lines.collect()} == {dt.datetime(2019, 4, 3, 6, 30)}
     assert sorted((r["ticker"], r["line_no"]) for r in job.prices(spark).collect()) == [("AAA", 2), ("CCC", 2), ("DDD", 4)]
     assert [(r["line_no"], r["reason"]) for r in job.quarantine(spark).collect()] == [(3, "close")]
+    first, second = dt.date(2019, 4, 1), dt.date(2019, 4, 2)
+    want = [(3, 1, 1, 1, 3, first, first), (4, 2, 2, 0, None, second, second)]
+    account = lambda: [tuple(r)[1:] for r in job.files(spark).orderBy("file_name").collect()]
+    assert account() == want
+    job.load_new(spark, landing)  # every file is loaded already
+    assert account() == want
 
 
 def test_landed_file_lines_are_numbered_across_splits(spark, scratch):
-    from equity_trends.sources.landing import read_landed_files
-
     # Made-up files: one cut into many splits, with empty lines and Windows line breaks.
     want = {}
     for name, n, eol in [("a/big.csv", 3000, "\n"), ("b/win.csv", 400, "\r\n"), ("b/tiny.csv", 2, "\n")]:
@@ -191,7 +228,7 @@ def test_compacted_summaries_equal_uncompacted(spark, scratch):
             query = job.start(spark.readStream.schema(PRICE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing))
             query.processAllAvailable()
             query.stop()
-    assert os.path.isdir(compacted.snapshots) and not os.path.exists(plain.snapshots)
+    assert compacted.snapshots.folders(spark) and not plain.snapshots.folders(spark)
     cols = ["ticker", "first", "last", "min_price", "max_price", "close_sum", "volume_sum", "n_rows"]
     assert_same_rows(compacted.current(spark).select(*cols).toPandas(), plain.current(spark).select(*cols).toPandas())
     assert_same_rows(compacted.current(spark, as_of=1).select(*cols).toPandas(), plain.current(spark, as_of=1).select(*cols).toPandas())
