@@ -1,15 +1,18 @@
 """Token ids of many texts with a byte-level BPE tokenizer, one distinct piece at a time.
 
 A byte-level BPE never merges across the start of a word that follows a
-single space, so a text can be cut there and each distinct piece encoded once.
-The ids are those of encoding the whole text.  Texts with other white space
-around a space, where this does not hold, are encoded whole.
+single space, so a text can be cut there and each distinct piece of a block
+encoded once.  The ids are those of encoding the whole text.  Texts with other
+white space around a space, where this does not hold, are encoded whole.
+
+Pieces are encoded many to a call, as words of one made-up text.  The tokens of
+such a text are told apart by the bytes that each token stands for.  The words of
+the last block are kept for the next, and no others, so memory does not grow.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -17,42 +20,75 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_PIECES = 300_000
-ENCODED_TOGETHER = 2_000
+PIECES_TOGETHER = 4_000
 BLANK = r"[\s\p{Z}\x0b\x1c-\x1f\x{85}]"
 NOT_CUT = rf"{BLANK} (?:{BLANK}|$)"
+BLANK_AT_AN_END = rf"^{BLANK}|{BLANK}$|^$"
+
+
+def _gathered(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """All runs of ``counts`` ids that begin at ``starts``, one after the other."""
+    ends = np.cumsum(counts)
+    return ids[np.repeat(starts - (ends - counts), counts) + np.arange(counts.sum())]
 
 
 class PieceEncoder:
-    """Encodes arrays of texts, remembering the ids of pieces it has met."""
+    """Encodes arrays of texts."""
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._starts, self._lengths, self._ids = array("q"), array("q"), array("I")
-
-    def _learn(self, pieces: list[str]) -> np.ndarray:
-        """The place of each piece in the store."""
-        new = [p for p in pieces if p not in self._known]
-        for i in range(0, len(new), ENCODED_TOGETHER):  # an encoding takes far more memory than its ids
-            some = new[i : i + ENCODED_TOGETHER]
-            for piece, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                ids = encoding.ids
-                self._known[piece] = len(self._starts)
-                self._starts.append(len(self._ids))
-                self._lengths.append(len(ids))
-                self._ids.extend(ids)
-        return np.fromiter((self._known[p] for p in pieces), np.int64, len(pieces))
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        # A byte-level token has one character for each byte; an added one stands for itself.
+        added = {i: len(t.content.encode()) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self._bytes = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=np.int64)
+        for token, i in vocabulary.items():
+            self._bytes[i] = added.get(i, len(token))
+        self._last = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, dtype=np.uint32) for f in found]
+
+    def _encode_apart(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, and the number of ids of each."""
+        ids = [np.empty(0, np.uint32)]
+        for i in range(0, len(pieces), PIECES_TOGETHER):  # an encoding takes far more memory than its ids
+            ids += self._encode(pieces[i : i + PIECES_TOGETHER])
+        return np.concatenate(ids), np.array([len(i) for i in ids[1:]], dtype=np.int64)
+
+    def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words that each follow a space and have no white space at an end."""
+        ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+        for i in range(0, len(words), PIECES_TOGETHER):
+            some = words.slice(i, PIECES_TOGETHER)
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(some)], pa.int32()), some), " ")
+            found = self._encode([" " + joined[0].as_py()])[0]
+            reached = np.cumsum(self._bytes[found])
+            ends = np.cumsum(pc.binary_length(some).to_numpy().astype(np.int64) + 1)
+            stops = np.searchsorted(reached, ends)
+            if reached[-1] == ends[-1] and (reached[stops] == ends).all():
+                ids.append(found)
+                counts.append(np.diff(stops, prepend=-1))
+            else:  # a tokenizer that changes its input
+                for more, into in zip(self._encode_apart([f" {w}" for w in some.to_pylist()]), (ids, counts)):
+                    into.append(more)
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same again, with what the last block's words have taught."""
+        known = pc.index_in(words, value_set=self._last[0])
+        new = known.is_null().to_numpy(zero_copy_only=False)
+        place = pc.fill_null(known, 0).to_numpy().astype(np.int64)
+        place[new] = len(self._last[0]) + np.arange(new.sum())
+        both = zip(self._last[1:], self._encode_joined(words.filter(pa.array(new))))
+        ids, counts = (np.concatenate(parts) for parts in both)
+        ids, counts = _gathered(ids, (np.cumsum(counts) - counts)[place], counts[place]), counts[place]
+        self._last = words, ids, counts
+        return ids, counts
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
-        if len(self._known) > CACHED_PIECES:
-            self._forget()
         texts = pc.fill_null(texts, "")
         odd = pc.match_substring_regex(texts, NOT_CUT)
         lists = pc.split_pattern(pc.if_else(odd, "", texts), " ")
@@ -60,21 +96,26 @@ class PieceEncoder:
         codes = pieces.indices.to_numpy().astype(np.int64)
         starts = lists.offsets.to_numpy().astype(np.int64)
         starts -= starts[0]
-        words = pieces.dictionary.to_pylist()
-        places = self._learn([f" {w}" for w in words])[codes]
-        first = starts[:-1]
-        opening, which = np.unique(codes[first], return_inverse=True)
-        places[first] = self._learn([words[c] for c in opening])[which]
-        lengths = np.array(self._lengths, dtype=np.int64)[places]
-        ends = np.cumsum(lengths)
-        shift = np.array(self._starts, dtype=np.int64)[places] - (ends - lengths)
-        ids = np.array(self._ids, dtype=np.uint32)[np.repeat(shift, lengths) + np.arange(ends[-1])]
-        counts = np.diff(np.concatenate([[0], ends])[starts])
+        words = pieces.dictionary
+        # Pieces in the order they are encoded in: plain words, those with white space at an end, first words of texts.
+        blank = pc.match_substring_regex(words, BLANK_AT_AN_END).to_numpy(zero_copy_only=False)
+        plain, rest = np.flatnonzero(~blank), np.flatnonzero(blank)
+        opening, which = np.unique(codes[starts[:-1]], return_inverse=True)
+        taken = lambda at: words.take(pa.array(at)).to_pylist()
+        spaced = [f" {w}" for w in taken(rest)]
+        found = [self._encode_words(words.take(pa.array(plain))), self._encode_apart(spaced + taken(opening))]
+        all_ids, counts = (np.concatenate(parts) for parts in zip(*found))
+        place = np.empty(len(words), dtype=np.int64)
+        place[np.concatenate([plain, rest])] = np.arange(len(words))
+        places = place[codes]
+        places[starts[:-1]] = len(words) + which
+        ids = _gathered(all_ids, (np.cumsum(counts) - counts)[places], counts[places])
+        of_text = np.diff(np.append(0, np.cumsum(counts[places]))[starts])
         if not pc.any(odd).as_py():
-            return ids, counts
-        parts = np.split(ids, np.cumsum(counts)[:-1])
+            return ids, of_text
+        parts = np.split(ids, np.cumsum(of_text)[:-1])
         for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)):
-            parts[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, dtype=np.uint32)
+            parts[i] = self._encode([texts[i].as_py()])[0]
         return np.concatenate(parts), np.array([len(p) for p in parts])
 
 

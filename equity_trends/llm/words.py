@@ -19,7 +19,11 @@ BLOCK_BYTES = 8 << 20
 
 
 def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Cut ``texts`` into slices of about ``max_bytes`` each (one text at least), with their start rows."""
+    """Cut ``texts`` into slices of about ``max_bytes`` each (one text at least), with their start rows.
+
+    After the last one, memory that Arrow holds free goes back: a Python worker
+    lives on after its task, beside those of other tasks.
+    """
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
@@ -27,6 +31,7 @@ def text_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield start, texts.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass
