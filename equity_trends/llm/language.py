@@ -7,10 +7,9 @@ it does not know is scored by the mean log frequency of its character
 characters.  The language with the highest sum wins, and the score is its
 share of the probability.
 
-The model is fitted on a bounded sample of labelled texts
-(``SAMPLE_PER_LANGUAGE`` per language, chosen by a hash) and
-keeps at most ``MAX_WORDS`` words per language, so it has a fixed size however
-large the corpus is.  Every text is scored whole.
+The model is fitted on all words of a bounded sample of labelled texts
+(``SAMPLE_PER_LANGUAGE`` per language, chosen by a hash), so its size does not
+grow with the corpus.  Every text is scored whole.
 
 Edge cases: a null text, or one without a letter, is ``und`` with score 0.
 Texts in which nothing is known get the first language in code point order
@@ -21,25 +20,22 @@ every text is ``und``.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equity_trends.llm.samples import bounded_sample, held_out
 from equity_trends.llm.words import split_words, text_blocks
 from equity_trends.sources.tables import table_path
 
-SAMPLE_PER_LANGUAGE = 2_000
-MAX_WORDS = 30_000
+SAMPLE_PER_LANGUAGE = 500
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
-CACHED_WORDS = 100_000
 BLOCK_BYTES = 2 << 20
 
 
@@ -60,40 +56,65 @@ def grams(word: str, n: int) -> list[str]:
     return [padded[i : i + n] for i in range(len(padded) - n + 1)]
 
 
+@dataclass
+class Frequencies:
+    """Log frequencies in each language: the row of ``scores`` for each key."""
+
+    place: dict[str, int]
+    scores: np.ndarray
+
+    @staticmethod
+    def of(counts: dict[str, Counter], languages: list[str]) -> Frequencies:
+        """Add-half smoothed log frequencies of all counted keys."""
+        place = {key: i for i, key in enumerate(sorted(set().union(*counts.values())))}
+        cells = np.full((len(place), len(languages)), 0.5)
+        for column, language in enumerate(languages):
+            for key, n in counts[language].items():
+                cells[place[key], column] += n
+        return Frequencies(place, np.log(cells / cells.sum(axis=0)))
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies per language, by word and by n-gram length."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    by_length: dict[int, dict[str, np.ndarray]]
-    _rows: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
+    words: Frequencies
+    by_length: dict[int, Frequencies]
+    _last: tuple[pa.Array, np.ndarray] | None = None  # words of the last block of texts and their scores
 
     def word_scores(self, word: str) -> np.ndarray:
         """The word's log frequency in each language, or that of its longest known n-grams."""
         core = bare(word)
         if not core:
             return np.zeros(len(self.languages))
-        if (known := self.words.get(core)) is not None:
-            return known
+        if (known := self.words.place.get(core)) is not None:
+            return self.words.scores[known]
         for n in range(LONGEST_GRAM, 0, -1):
             table = self.by_length[n]
-            if found := [table[g] for g in grams(core, n) if g in table]:
-                return np.mean(found, axis=0)
+            if found := [table.place[g] for g in grams(core, n) if g in table.place]:
+                return table.scores[found].mean(axis=0)
         return np.zeros(len(self.languages))
 
+    def _score_words(self, words: pa.Array) -> np.ndarray:
+        """Scores of distinct words, taken from the last block where that had them."""
+        scores = np.empty((len(words), len(self.languages)))
+        new = np.ones(len(words), dtype=bool)
+        if self._last:
+            known = pc.index_in(words, value_set=self._last[0])
+            new = known.is_null().to_numpy(zero_copy_only=False)
+            scores[~new] = self._last[1][known.drop_null().to_numpy()]
+        for i, word in zip(np.flatnonzero(new), words.filter(pa.array(new)).to_pylist()):
+            scores[i] = self.word_scores(word)
+        self._last = words, scores
+        return scores
+
     def classify(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score of each text."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         words = split_words(texts)
-        if len(self._rows) > CACHED_WORDS:
-            self._rows.clear()
-        table = np.zeros((len(words.vocabulary), len(self.languages)))
-        for i, word in enumerate(words.vocabulary.to_pylist()):
-            if (row := self._rows.get(word)) is None:
-                row = self._rows[word] = self.word_scores(word)
-            table[i] = row
+        table = self._score_words(words.vocabulary)
         sums = np.stack(
             [np.bincount(words.owners, weights=column[words.codes], minlength=len(texts)) for column in table.T], axis=1
         )
@@ -105,43 +126,30 @@ class LanguageModel:
         return found, np.where(lettered, shares[np.arange(len(texts)), best], 0.0)
 
 
-def _log_frequencies(counts: dict[str, Counter], languages: list[str]) -> dict[str, np.ndarray]:
-    """Add-half smoothed log frequency of each key in each language."""
-    keys = set().union(*counts.values())
-    totals = {lang: sum(counts[lang].values()) + 0.5 * len(keys) for lang in languages}
-    return {k: np.array([math.log((counts[lang][k] + 0.5) / totals[lang]) for lang in languages]) for k in keys}
-
-
-def fit_languages(
-    labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, max_words: int = MAX_WORDS
-) -> LanguageModel:
+def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fit a model on at most ``per_language`` texts of each value of ``lang``.
 
-    Words are counted on the executors; only the ``max_words`` most frequent
-    of each language reach the driver.
+    Words are counted on the executors; the counts of the sample reach the driver.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("lang", "text")
     sample = bounded_sample(usable, "lang", per_language)
     word = F.explode(F.split(F.lower("text"), r"[^\p{L}]*\s+[^\p{L}]*")).alias("word")
     counted = sample.select("lang", word).where("word != ''").groupBy("lang", "word").agg(F.count("*").alias("n"))
-    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    top = counted.withColumn("_n", F.row_number().over(frequent)).where(F.col("_n") <= max_words)
     counts: dict[str, Counter] = {}
-    for row in top.select("lang", "word", "n").toLocalIterator():
+    for row in counted.toLocalIterator():
         if core := bare(row.word):
             counts.setdefault(row.lang, Counter())[core] += row.n
     languages = sorted(counts)
-    lengths = range(1, LONGEST_GRAM + 1)
-    pieces = {n: {lang: Counter() for lang in languages} for n in lengths}
-    for lang in languages:
-        for core, n in counts[lang].items():
-            for length in lengths:
-                for gram in grams(core, length):
-                    pieces[length][lang][gram] += n
     if not languages:
-        return LanguageModel([], {}, {})
-    by_length = {n: _log_frequencies(pieces[n], languages) for n in lengths}
-    return LanguageModel(languages, _log_frequencies(counts, languages), by_length)
+        return LanguageModel([], Frequencies({}, np.empty((0, 0))), {})
+    pieces = {n: {lang: Counter() for lang in languages} for n in range(1, LONGEST_GRAM + 1)}
+    for length, by_language in pieces.items():
+        for lang in languages:
+            for core, n in counts[lang].items():
+                for gram in grams(core, length):
+                    by_language[lang][gram] += n
+    by_length = {n: Frequencies.of(counted, languages) for n, counted in pieces.items()}
+    return LanguageModel(languages, Frequencies.of(counts, languages), by_length)
 
 
 def language_column(spark: SparkSession, model: LanguageModel, text: Column | str = "text") -> Column:
