@@ -2,11 +2,11 @@
 
 1. A coarse codebook cuts the vectors into lists; in each list a vector is
    stored as codes of its residual, one per subspace.  Both codebooks are fitted
-   on at most ``SAMPLE_ROWS`` vectors; every vector is indexed.
-2. A vector looks into its own list and every list that a near duplicate could
-   have fallen into.  A duplicate at the least cosine lies sqrt(2 - 2 cos) away;
-   a list is looked into if the vector is within ``REACH`` standard deviations of
-   such a step, taken in a random direction, from the border between the lists.
+   on about ``SAMPLE_ROWS`` vectors at most; every vector is indexed.
+2. A vector looks into the lists nearest to it.  How many follows from the table
+   itself: ``TRIED`` vectors are compared with all others, and their true links
+   tell how far down the order of lists a linked vector can lie.  Enough lists are
+   taken for ``RECALL`` of these links, and half as many again.
 3. In a list, tables of inner products with the codewords give the approximate
    cosine to each stored vector.  Each vector's quantisation error is known, so no
    pair that could reach the least cosine is dropped here.
@@ -34,18 +34,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equity_trends.llm.components import components
-from equity_trends.llm.samples import bounded_sample
 from equity_trends.llm.vector_search import is_complete
 from equity_trends.session import stored
 from equity_trends.sources.tables import table_path
 
 LEAST_COSINE = 0.9
-SAMPLE_ROWS = 32_768
+SAMPLE_ROWS = 65_536
+ROWS_PER_CENTROID = 8  # of the sample, at least
 LIST_ROWS = 256
-MOST_LISTS = 2_048
 SUBSPACES = 8
 CODEWORDS = 16
-REACH = 4.0
+TRIED = 1_024
+RECALL = 0.999
+FEWEST_PROBES = 3
 BLOCK_ROWS = 2_048
 SLACK = 1e-5  # for single-precision sums
 
@@ -69,17 +70,15 @@ class Index:
     def decode(self, codes: np.ndarray) -> np.ndarray:
         return np.concatenate([book[c] for book, c in zip(self.codebooks, codes.T)], axis=1)
 
-    def lists_in_reach(self, vectors: np.ndarray, own: np.ndarray, step: float) -> np.ndarray:
-        """For each vector and list, whether a neighbour one ``step`` away may be in that list."""
-        norms = (self.centroids**2).sum(axis=1)
-        farther = norms - 2 * vectors @ self.centroids.T
-        farther -= farther[np.arange(len(own)), own][:, None]
-        apart = np.sqrt(np.maximum(norms[:, None] + norms - 2 * self.centroids @ self.centroids.T, 1e-12))
-        return farther <= 2 * apart[own] * min(step, REACH * step / np.sqrt(vectors.shape[1]))
+    def by_distance(self, vectors: np.ndarray) -> np.ndarray:
+        """The lists of each vector, nearest first."""
+        return np.argsort((self.centroids**2).sum(axis=1) - 2 * vectors @ self.centroids.T, axis=1, kind="stable")
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((centres**2).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
+    norms = (centres**2).sum(axis=1)
+    blocks = [vectors[i : i + 4_096] for i in range(0, len(vectors), 4_096)]
+    return np.concatenate([(norms - 2 * b @ centres.T).argmin(axis=1) for b in blocks] or [np.empty(0, np.int64)])
 
 
 def _k_means(vectors: np.ndarray, k: int, passes: int = 8) -> np.ndarray:
@@ -95,7 +94,7 @@ def _k_means(vectors: np.ndarray, k: int, passes: int = 8) -> np.ndarray:
 
 def fit_index(vectors: np.ndarray, rows: int) -> Index:
     """Fit codebooks for a table of ``rows`` vectors on a sample of them."""
-    lists = int(np.clip(rows // LIST_ROWS, 1, min(MOST_LISTS, max(1, len(vectors) // 8))))
+    lists = int(np.clip(rows // LIST_ROWS, 1, max(1, len(vectors) // ROWS_PER_CENTROID)))
     centroids = _k_means(vectors, lists)
     residuals = vectors - centroids[_nearest(vectors, centroids)]
     parts = np.array_split(residuals, min(SUBSPACES, vectors.shape[1]), axis=1)
@@ -109,7 +108,41 @@ def _unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _index_partition(batches: Iterator[pa.RecordBatch], index: Index, step: float) -> Iterator[pa.RecordBatch]:
+def _probes_needed(vectors: DataFrame, index: Index, least: float) -> int:
+    """How many lists a vector must look into to meet its links, by the true links of some vectors."""
+    rate = min(1.0, TRIED / max(1, vectors.count()))
+    tried = vectors.where(F.rand(1) < rate).limit(2 * TRIED).toArrow()
+    if not tried.num_rows:
+        return FEWEST_PROBES
+    ids, unit = tried.column("vec_id").to_numpy(), _unit_rows(tried.column("vector").combine_chunks())
+    place = np.argsort(index.by_distance(unit), axis=1)  # of each list in the order of each tried vector
+    shared = vectors.sparkSession.sparkContext.broadcast((index, ids, unit, place))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, ids, unit, place = shared.value
+        for batch in batches:
+            for start in range(0, batch.num_rows, 4_096):
+                part = batch.slice(start, 4_096)
+                others = _unit_rows(part.column("vector"))
+                i, j = np.nonzero(unit @ others.T >= least)
+                other = part.column("vec_id").to_numpy()[j] != ids[i]
+                i, j = i[other], j[other]
+                places = place[i, index.assign(others)[j]]
+                found, n = np.unique(i * place.shape[1] + places, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"tried": found // place.shape[1], "place": found % place.shape[1], "n": n})
+
+    met = vectors.mapInArrow(compare, "tried long, place long, n long").groupBy("tried", "place").agg(F.sum("n").alias("n"))
+    share = met.groupBy("tried").agg(F.sum("n").alias("all")).join(met, "tried")
+    by_place = dict(share.groupBy("place").agg(F.sum(F.col("n") / F.col("all")).alias("share")).collect())
+    reached, total = 0.0, sum(by_place.values())
+    for probes in range(1, len(index.centroids) + 1):
+        reached += by_place.get(probes - 1, 0.0)
+        if reached >= RECALL * total - 1e-9:
+            return max(FEWEST_PROBES, -(-3 * probes // 2))
+    return len(index.centroids)
+
+
+def _index_partition(batches: Iterator[pa.RecordBatch], index: Index, probes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 4_096):
             part = batch.slice(start, 4_096)
@@ -118,8 +151,8 @@ def _index_partition(batches: Iterator[pa.RecordBatch], index: Index, step: floa
             residuals = unit - index.centroids[own]
             codes = index.encode(residuals)
             error = np.linalg.norm(residuals - index.decode(codes), axis=1)
-            visits = index.lists_in_reach(unit, own, step)
-            visits[np.arange(len(own)), own] = True
+            visits = index.by_distance(unit)[:, :probes].astype(np.int32)
+            visits[:, 0] = own
             yield pa.RecordBatch.from_pydict(
                 {
                     "vec_id": part.column("vec_id"),
@@ -127,7 +160,7 @@ def _index_partition(batches: Iterator[pa.RecordBatch], index: Index, step: floa
                     "own": pa.array(own, pa.int32()),
                     "codes": pa.array([c.tobytes() for c in codes.astype(np.uint8)], pa.binary()),
                     "error": pa.array(error, pa.float64()),
-                    "visits": pa.array([np.flatnonzero(v).astype(np.int32) for v in visits], pa.list_(pa.int32())),
+                    "visits": pa.array(list(visits), pa.list_(pa.int32())),
                 }
             )
 
@@ -163,6 +196,7 @@ def _link_block(block: pd.DataFrame, index: Index, least: float) -> pd.DataFrame
     needed = (least - SLACK - stored_here["error"].to_numpy()).astype(np.float32)
     ids, guests = stored_here["vec_id"].to_numpy(), visitors["vec_id"].to_numpy()
     guest_lists = visitors["own"].to_numpy()
+    looks = np.stack(stored_here["visits"].to_numpy())
     tables = [part @ book.T for part, book in zip(index.split(left), index.codebooks)]
     base = left @ index.centroids[here]
     found_a, found_b = [], []
@@ -184,8 +218,7 @@ def _link_block(block: pd.DataFrame, index: Index, least: float) -> pd.DataFrame
         i, j = i[keep], j[keep]
         abroad = np.flatnonzero(guest_lists[i] < here)
         if len(abroad):
-            looks = stored_here["visits"].to_numpy()
-            twice = [k for k in abroad if guest_lists[i[k]] in looks[j[k]]]
+            twice = abroad[(looks[j[abroad]] == guest_lists[i[abroad]][:, None]).any(axis=1)]
             i, j = np.delete(i, twice), np.delete(j, twice)
         found_a.append(guests[i])
         found_b.append(ids[j])
@@ -241,17 +274,17 @@ def _lengths(vectors: DataFrame) -> list[tuple[int, int]]:
 def _links_of_length(vectors: DataFrame, length: int, rows: int, least: float, sample_rows: int) -> DataFrame:
     spark = vectors.sparkSession
     alike = vectors.where(F.size("vector") == length)
-    sample = bounded_sample(alike.select("vector", F.lit(0).alias("all")), "all", sample_rows).select("vector")
-    fitted = _unit_rows(sample.toArrow().column("vector").combine_chunks())
-    index = spark.sparkContext.broadcast(fit_index(fitted, rows))
-    step = float(np.sqrt(max(0.0, 2 - 2 * least)))
+    chosen = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(1 << 30)) < int(min(1.0, sample_rows / rows) * (1 << 30))
+    sample = alike.where(chosen).select("vector").toArrow().column("vector").combine_chunks()
+    index = spark.sparkContext.broadcast(fit_index(_unit_rows(sample), rows))
     schema = "vec_id long, vector array<float>, own int, codes binary, error double, visits array<int>"
     typed = alike.select("vec_id", F.col("vector").cast("array<float>").alias("vector"))
-    indexed = stored(typed.mapInArrow(lambda b: _index_partition(b, index.value, step), schema), "vector-index")
+    probes = _probes_needed(typed, index.value, least)
+    indexed = stored(typed.mapInArrow(lambda b: _index_partition(b, index.value, probes), schema), "vector-index")
     held = indexed.groupBy(F.col("own").alias("list")).agg(F.count("*").alias("held"))
     seen = indexed.select(F.explode("visits").alias("list")).groupBy("list").agg(F.count("*").alias("seen"))
     cut = lambda n: F.ceil(F.coalesce(n, F.lit(1)) / BLOCK_ROWS).cast("int")
-    # One row per list, of which there are at most MOST_LISTS.
+    # One row per list, of which there are at most SAMPLE_ROWS / ROWS_PER_CENTROID.
     blocks = F.broadcast(seen.join(held, "list").select("list", cut("held").alias("_s"), cut("seen").alias("_v")))
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     draw = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")

@@ -61,25 +61,39 @@ def test_no_texts(spark):
     assert near_duplicates.find_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-@pytest.fixture(scope="module")
-def vectors():
-    """Random directions, each with neighbours at every cosine about 0.9."""
+def _smallest_reached(linked: np.ndarray) -> np.ndarray:
+    """The smallest row that each row reaches over links."""
+    label = np.arange(len(linked))
+    while True:
+        low = np.minimum(label, np.where(linked, label, len(linked)).min(axis=1))
+        if (low == label).all():
+            return label
+        label = low
+
+
+@pytest.mark.parametrize("width", [32, 768])
+def test_vector_links_match_all_pairs(spark, width):
+    # Random directions, each with neighbours at every cosine about 0.9.
     rng = np.random.default_rng(9)
-    centres = rng.normal(size=(150, 32))
-    steps = rng.normal(size=(150, 6, 32)) * np.linspace(0.1, 0.6, 6)[None, :, None]
-    return np.concatenate([centres, (centres[:, None] + steps).reshape(-1, 32)]).astype(np.float32)
-
-
-def test_vector_links_match_all_pairs(spark, vectors):
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(5000, None), (5001, [0.0] * 32), (5002, [float("inf")] * 32), (5003, []), (5004, [None] * 32), (5005, [1.0, 2.0])]
-    found = vector_duplicates.link_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>"))
+    centres = rng.normal(size=(150, width))
+    steps = rng.normal(size=(150, 6, width)) * np.linspace(0.1, 0.6, 6)[None, :, None]
+    vectors = np.concatenate([centres, (centres[:, None] + steps).reshape(-1, width)]).astype(np.float32)
+    rows = [(i, v.tolist(), "clash") for i, v in enumerate(vectors)]
+    odd = [None, [0.0] * width, [float("inf")] * width, [], [None] * width, [1.0, 2.0]]
+    rows += [(5000 + i, v, "clash") for i, v in enumerate(odd)]
+    found = vector_duplicates.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, own string"))
     got = found.toPandas().set_index("vec_id")
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
-    cosine = unit @ unit.T
-    np.fill_diagonal(cosine, 0)
-    linked = cosine >= 0.9
+    linked = unit @ unit.T >= 0.9
+    np.fill_diagonal(linked, False)
     counts = got["n_links"].reindex(range(len(vectors))).to_numpy()
     assert (counts <= linked.sum(axis=1)).all()
-    assert counts.sum() >= 0.97 * linked.sum()  # the index may miss a pair just above 0.9
-    assert (got.loc[5000:, "n_links"] == 0).all() and got.loc[5000:, "kept"].all() and len(got) == len(rows) + 6
+    assert counts.sum() >= 0.99 * linked.sum()  # the index may miss a pair just above 0.9
+    right = counts == linked.sum(axis=1)
+    same = got["component_id"].reindex(range(len(vectors))).to_numpy() == _smallest_reached(linked)
+    assert same[right].mean() >= 0.99
+    assert (got.loc[5000:, "n_links"] == 0).all() and got.loc[5000:, "kept"].all() and len(got) == len(rows)
+
+
+def test_no_vectors(spark):
+    assert vector_duplicates.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
