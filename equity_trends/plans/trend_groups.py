@@ -18,6 +18,8 @@ per-partition pieces.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,6 +142,24 @@ def first_company_groups(companies: DataFrame, k: int = 10, years: tuple[int, ..
     )
 
 
+def near_trend_groups(companies: DataFrame, years: tuple[int, ...] = YEARS, apart: int = 1) -> DataFrame:
+    """Every two different trends at most ``apart`` points apart in each year, with their numbers of companies.
+
+    Each trend asks for its possible neighbours by their exact values, so an
+    ordinary equi-join finds them: companies are counted first, and no trend is
+    compared with all others.  The smaller trend comes first, as a_<year>.
+    """
+    signature = pct_columns(years)
+    sizes = companies.groupBy(*signature).agg(F.count(F.lit(1)).alias("n"))
+    steps = [s for s in product(range(-apart, apart + 1), repeat=len(years)) if s > (0,) * len(years)]
+    step = F.explode(F.array(*[F.array(*map(F.lit, s)) for s in steps])).alias("step")
+    named = lambda side: [F.col(c).alias(f"{side}_{y}") for c, y in zip(signature, years)] + [F.col("n").alias(f"n_{side}")]
+    smaller, larger = sizes.select(*named("a"), step), sizes.select(*named("b"))
+    asked = smaller.select("*", *[(F.col(f"a_{y}") + F.col("step")[i]).alias(f"b_{y}") for i, y in enumerate(years)])
+    values = [f"{side}_{y}" for side in "ab" for y in years]
+    return asked.join(larger, [f"b_{y}" for y in years]).select(*values, "n_a", "n_b")
+
+
 def latest_years(prices: DataFrame, n: int = 3) -> tuple[int, ...]:
     """The last ``n`` calendar years up to the year of the latest price date.
 
@@ -197,6 +217,10 @@ def run_first_groups(spark: SparkSession, root: str) -> DataFrame:
     return first_company_groups(company_trend(*_tables(spark, root)))
 
 
+def run_near_trend_groups(spark: SparkSession, root: str) -> DataFrame:
+    return near_trend_groups(company_trend(*_tables(spark, root)))
+
+
 def run_trend_groups_latest(spark: SparkSession, root: str) -> DataFrame:
     return trend_groups_latest(*_tables(spark, root))
 
@@ -266,6 +290,14 @@ SELECT c.pct_2016, c.pct_2017, c.pct_2018, c.name, s.n_companies
 FROM c JOIN s USING (pct_2016, pct_2017, pct_2018) WHERE s.n_companies >= 2
 """
 
+NEAR_TREND_GROUPS_SQL = grid_cte() + """
+SELECT a.pct_2016 AS a_2016, a.pct_2017 AS a_2017, a.pct_2018 AS a_2018,
+       b.pct_2016 AS b_2016, b.pct_2017 AS b_2017, b.pct_2018 AS b_2018,
+       a.n_companies AS n_a, b.n_companies AS n_b
+FROM s a JOIN s b ON (a.pct_2016, a.pct_2017, a.pct_2018) < (b.pct_2016, b.pct_2017, b.pct_2018)
+ AND abs(a.pct_2016 - b.pct_2016) <= 1 AND abs(a.pct_2017 - b.pct_2017) <= 1 AND abs(a.pct_2018 - b.pct_2018) <= 1
+"""
+
 FIRST_GROUPS_SQL = grid_cte() + """
 SELECT CAST(row_number() OVER (ORDER BY n_companies DESC, pct_2016, pct_2017, pct_2018) AS BIGINT) AS rank,
        pct_2016, pct_2017, pct_2018, n_companies, companies
