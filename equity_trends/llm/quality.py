@@ -7,14 +7,15 @@ compressed sizes over their sum.  Texts are compressed in pieces of
 ``PIECE_BYTES``: in a long piece the compressor learns the text itself and the
 dictionary stops mattering.  A logistic curve, fitted on labelled texts that
 are in neither dictionary, turns the signal into the probability that the text
-is good.
+is good, given how common good texts are among all labelled ones.
 
 Dictionaries and curve are fitted on at most ``SAMPLE_PER_CLASS`` labelled
 texts per class; every text is scored whole.
 
-Edge cases: null and empty texts compress to nothing with either dictionary
-and get the signal 0, hence one fixed score.  With no labelled text of one of
-the classes there is nothing to tell them apart, and every score is 0.5.
+Edge cases: null, empty and blank texts have no signal; their score is the share of
+good ones among such labelled texts, near the common share where there are few.
+With texts of one class only there is nothing to tell them apart, and every text
+gets the common share; without any label every score is 0.5.
 Rows are scored one by one, so repeated rows and extra columns have no effect.
 """
 
@@ -47,6 +48,7 @@ class QualityModel:
     bad: bytes
     slope: float = 0.0
     intercept: float = 0.0
+    blank: float = 0.5  # the score of a text without content
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -67,28 +69,36 @@ class QualityModel:
         good, bad = (sum(len(c.compress(piece)) for piece in pieces) for c in self._compressors)
         return (bad - good) / (bad + good)
 
-    def score(self, signal: float) -> float:
+    def score(self, text: str | None) -> float:
+        """The probability that the text is good."""
+        return self.calibrated(self.signal(text)) if text and text.strip() else self.blank
+
+    def calibrated(self, signal: float) -> float:
         """The probability that a text with this signal is good."""
         return 1 / (1 + math.exp(-max(-60.0, min(60.0, self.slope * signal + self.intercept))))
 
     def __getstate__(self) -> tuple:
-        return self.good, self.bad, self.slope, self.intercept
+        return self.good, self.bad, self.slope, self.intercept, self.blank
 
     def __setstate__(self, state: tuple) -> None:
-        self.good, self.bad, self.slope, self.intercept = state
+        self.good, self.bad, self.slope, self.intercept, self.blank = state
 
 
 def _dictionary(texts: list[str]) -> bytes:
-    """An equal share of each text, up to the dictionary's size."""
-    share = max(64, DICTIONARY_BYTES // max(1, len(texts)))
-    return b"\n".join(t.encode("utf-8", "replace")[:share] for t in texts)[-DICTIONARY_BYTES:]
+    """An equal share of each text, in pieces from all over it, up to the dictionary's size."""
+    pieces = max(1, DICTIONARY_BYTES // max(1, len(texts)) // PIECE_BYTES)
+    taken = []
+    for data in (t.encode("utf-8", "replace") for t in texts):
+        starts = np.linspace(0, max(0, len(data) - PIECE_BYTES), min(pieces, len(data) // PIECE_BYTES + 1))
+        taken += [data[int(s) : int(s) + PIECE_BYTES] for s in starts]
+    return b"\n".join(taken)[-DICTIONARY_BYTES:]
 
 
-def _fit_curve(signals: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Logistic regression on one feature by Newton steps, both classes weighing the same."""
+def _fit_curve(signals: np.ndarray, labels: np.ndarray, good_share: float) -> tuple[float, float]:
+    """Logistic regression on one feature by Newton steps, each class weighing its share of all labels."""
     scale = signals.std() or 1.0
     x = np.stack([signals / scale, np.ones(len(signals))], axis=1)
-    weight = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum()))
+    weight = np.where(labels == 1, good_share / max(1, labels.sum()), (1 - good_share) / max(1, (1 - labels).sum()))
     theta = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ theta, -30, 30)))
@@ -101,20 +111,30 @@ def _fit_curve(signals: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(theta[0] / scale), float(theta[1])
 
 
-def fit_quality(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
+def fit_quality(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS, good_share: float | None = None) -> QualityModel:
     """Fit on at most ``per_class`` texts of each value of ``quality`` (1 good, 0 bad).
 
     Half of the sample fills the dictionaries, the other half fits the curve.
+    ``good_share`` is how many of all labels are good, by default as in ``labelled``.
     """
-    usable = labelled.where(F.col("quality").isin(0, 1) & (F.length("text") > 0)).select("quality", "text")
+    usable = labelled.where(F.col("quality").isin(0, 1)).select("quality", F.coalesce("text", F.lit("")).alias("text"))
+    if good_share is None:
+        good_share = usable.agg(F.avg("quality")).first()[0]
     sample = sorted((r.text, r.quality) for r in bounded_sample(usable, "quality", per_class).toLocalIterator())
-    of = {label: [t for t, q in sample if q == label] for label in (0, 1)}
-    if not of[0] or not of[1]:
+    if not sample:
         return QualityModel(b"", b"")
-    model = QualityModel(_dictionary(of[1][::2]), _dictionary(of[0][::2]))
+    # Among texts without content only their labels tell; one made-up text with the common share joins them.
+    weight = {q: share / max(1, sum(x == q for _, x in sample)) for q, share in ((1, good_share), (0, 1 - good_share))}
+    blank = [weight[q] * q for t, q in sample if not t.strip()], [weight[q] for t, q in sample if not t.strip()]
+    one = 1 / len(sample)
+    score_of_blank = (sum(blank[0]) + one * good_share) / (sum(blank[1]) + one)
+    of = {label: [t for t, q in sample if q == label and t.strip()] for label in (0, 1)}
+    if not of[0] or not of[1]:
+        return QualityModel(b"", b"", intercept=math.log((good_share + 1e-9) / (1 - good_share + 1e-9)), blank=score_of_blank)
+    model = QualityModel(_dictionary(of[1][::2]), _dictionary(of[0][::2]), blank=score_of_blank)
     rest = [(t, q) for q in (0, 1) for t in (of[q][1::2] or of[q])]
     signals = np.array([model.signal(t) for t, _ in rest])
-    model.slope, model.intercept = _fit_curve(signals, np.array([q for _, q in rest]))
+    model.slope, model.intercept = _fit_curve(signals, np.array([q for _, q in rest]), good_share)
     return model
 
 
@@ -125,7 +145,7 @@ def quality_column(spark: SparkSession, model: QualityModel, text: Column | str
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         fitted = shared.value
-        return pa.array([fitted.score(fitted.signal(t.as_py())) for t in texts], pa.float64())
+        return pa.array([fitted.score(t.as_py()) for t in texts], pa.float64())
 
     return score(text)
 
@@ -137,10 +157,11 @@ def run_quality(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(root, "labels")).select("doc_id", "quality")
-    known = labels.where(~held_out("doc_id", 3, 1) & F.col("doc_id").isNotNull())
+    known = labels.where(~held_out("doc_id", 3, 1) & F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
+    good_share = known.agg(F.avg("quality")).first()[0]
     picked = bounded_sample(known, "quality", SAMPLE_PER_CLASS)
     # At most SAMPLE_PER_CLASS ids for each class, so the texts stay where they are.
-    model = fit_quality(docs.join(F.broadcast(picked), "doc_id"))
+    model = fit_quality(docs.join(F.broadcast(picked), "doc_id"), good_share=good_share)
     scored = docs.select(
         "doc_id", held_out("doc_id", 3, 1).alias("held_out"), quality_column(spark, model).alias("score")
     )
