@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from equity_trends.operators.merges import latest_drop_rows
 from equity_trends.plans.drops import PRICE_DROPS, replace_table, valid_price_drops
@@ -61,22 +62,22 @@ def content_checksum(columns: list[str]) -> Column:
     return F.coalesce(F.sum(F.xxhash64(*columns).cast("decimal(38,0)")), F.lit(0)).cast("decimal(38,0)").alias("checksum")
 
 
-def write_months(rows: DataFrame, purpose: str = "price-history") -> dict[dt.date, Month]:
-    """Store price rows in one new folder per month."""
-    spark = rows.sparkSession
+def write_months(rows: DataFrame, purpose: str = "price-history", schema: StructType = PRICE_SCHEMA) -> dict[dt.date, Month]:
+    """Store dated rows in one new folder per month."""
+    spark, columns = rows.sparkSession, schema.names
     location = fresh_folder(spark, purpose)
     # Rebalancing gives each month few files, and a month with very many rows several.
-    placed = rows.select(*PRICE_COLUMNS, month_of()).hint("rebalance", F.col("month"))
+    placed = rows.select(*columns, month_of()).hint("rebalance", F.col("month"))
     placed.write.partitionBy("month").parquet(location)
-    written = spark.read.schema(PRICE_SCHEMA).parquet(location).groupBy(month_of())
-    found = written.agg(F.count("*").alias("n_rows"), content_checksum(PRICE_COLUMNS)).collect()
+    written = spark.read.schema(schema).parquet(location).groupBy(month_of())
+    found = written.agg(F.count("*").alias("n_rows"), content_checksum(columns)).collect()
     return {r["month"]: Month(r["month"], f"{location}/month={r['month']}", r["n_rows"], r["checksum"]) for r in found}
 
 
-def read_months(spark: SparkSession, months: list[Month]) -> DataFrame:
-    """The price rows of ``months``."""
+def read_months(spark: SparkSession, months: list[Month], schema: StructType = PRICE_SCHEMA) -> DataFrame:
+    """The rows of ``months``."""
     folders = [m.folder for m in months]
-    return spark.read.schema(PRICE_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], PRICE_SCHEMA)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def merge_months(spark: SparkSession, before: dict[dt.date, Month], price_drops: DataFrame) -> Merged:

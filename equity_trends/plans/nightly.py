@@ -63,13 +63,16 @@ class Snapshot:
     def __init__(self, spark: SparkSession, table: str):
         self.spark = spark
         entries = [Entry(*e) for e in spark.table(table).collect()] if spark.catalog.tableExists(table) else []
-        self.months = {e.month: Month(*e[1:]) for e in entries if e.dataset == "prices"}
-        self.sets = {e.dataset: e for e in entries if e.dataset != "prices"}
+        self.monthly: dict[str, dict[dt.date, Month]] = {"prices": {}}
+        for e in entries:
+            if e.month:
+                self.monthly.setdefault(e.dataset, {})[e.month] = Month(*e[1:])
+        self.sets = {e.dataset: e for e in entries if not e.month}
 
     def read(self, dataset: str) -> DataFrame:
         """The rows of a data set."""
         if dataset == "prices":
-            return read_months(self.spark, list(self.months.values()))
+            return read_months(self.spark, list(self.monthly["prices"].values()))
         return self.spark.read.parquet(self.sets[dataset].folder)
 
     def write(self, dataset: str, rows: DataFrame) -> bool:
@@ -86,7 +89,8 @@ class Snapshot:
 
     def publish(self, table: str) -> None:
         """Let the catalog table list what this snapshot holds, in one metadata step."""
-        entries = [Entry("prices", *month) for month in self.months.values()] + list(self.sets.values())
+        by_month = [Entry(name, *month) for name, months in self.monthly.items() for month in months.values()]
+        entries = by_month + list(self.sets.values())
         listed = self.spark.createDataFrame(entries, ENTRIES).coalesce(1)
         replace_table(self.spark, table, listed, fresh_folder(self.spark, "snapshots"))
 
@@ -128,7 +132,7 @@ def trend_groups_from_months(months: DataFrame, listings: DataFrame) -> DataFram
 def create_snapshot(table: str, prices: DataFrame, listings: DataFrame) -> None:
     """Publish a first snapshot with the given prices and listings and no analyses yet."""
     snapshot = Snapshot(prices.sparkSession, table)
-    snapshot.months = write_months(prices)
+    snapshot.monthly["prices"] = write_months(prices)
     snapshot.write("ticker_months", summarize_months(snapshot.read("prices")))
     snapshot.write("listings", listings)
     snapshot.publish(table)
@@ -137,10 +141,10 @@ def create_snapshot(table: str, prices: DataFrame, listings: DataFrame) -> None:
 def refresh(spark: SparkSession, table: str, price_drops: DataFrame, listing_drops: DataFrame) -> Snapshot:
     """Merge landed price and listing lines into the snapshot under ``table`` and refresh its analyses."""
     state = Snapshot(spark, table)
-    merged = merge_months(spark, state.months, price_drops)
+    merged = merge_months(spark, state.monthly["prices"], price_drops)
     changed = bool(merged.changed)
     if changed:
-        state.months = merged.months
+        state.monthly["prices"] = merged.months
         old = state.read("ticker_months").where(~F.col("month").isin([m.month for m in merged.changed]))
         state.write("ticker_months", old.unionByName(summarize_months(read_months(spark, merged.changed))))
     changed |= state.write("listings", merged_listings(state.read("listings"), listing_drops))

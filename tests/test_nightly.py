@@ -90,6 +90,6 @@ def test_a_stopped_run_changes_nothing_for_readers(spark, small, monkeypatch, st
 
 def test_only_changed_months_get_new_folders(spark, small):
     table, price_drops, listing_drops = small
-    before = nightly.Snapshot(spark, table).months
-    after = nightly.refresh(spark, table, price_drops, listing_drops).months
+    before = nightly.Snapshot(spark, table).monthly["prices"]
+    after = nightly.refresh(spark, table, price_drops, listing_drops).monthly["prices"]
     assert [m.isoformat() for m in after if after[m] != before[m]] == ["2018-12-01"]
