@@ -10,8 +10,10 @@ then do rows move, once, each to its place.
 
 A group of equal texts stays in one shard unless it is so large that no
 boundary beside it meets the tolerance; such a group is cut by the id's hash.
-Shards are built from parts of at most about ``PART_ROWS`` rows, so numbering
-the rows of a shard never needs the whole shard in one task.
+The rows of a shard are numbered in parts of about ``PART_ROWS`` rows, drawn by a
+hash of the id and offset by the counts of the parts before.  Neither a large shard
+nor a third of all texts being empty thus needs more than one part in a task, and
+the plan has the same size for any number of rows.
 
 Edge cases: a document's size is its UTF-8 bytes plus 1, so null and empty
 texts have size 1 and a slot of their own; an empty
@@ -109,30 +111,30 @@ def _boundary(edge: tuple[int, int, int], depth: int) -> Boundary:
 
 
 def _cut(keyed: DataFrame, shards: int, tolerance: float) -> tuple[list[Boundary], int]:
-    """Where each part starts, and how many parts make up a shard."""
+    """Where each shard starts, and the number of rows."""
     rows, size = keyed.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    per_shard = max(1, -(-rows // (shards * PART_ROWS)))
-    parts = shards * per_shard
-    goals = [size * p / parts for p in range(1, parts)]
-    return [Boundary(0, 0, 0, 0), *sorted(find_boundaries(keyed, goals, tolerance * size / shards))], per_shard
+    goals = [size * s / shards for s in range(1, shards)]
+    return [Boundary(0, 0, 0, 0), *sorted(find_boundaries(keyed, goals, tolerance * size / shards))], rows
 
 
-def shard_documents(docs: DataFrame, shards: int = 16, tolerance: float = TOLERANCE) -> DataFrame:
+def shard_documents(
+    docs: DataFrame, shards: int = 16, tolerance: float = TOLERANCE, part_rows: int = PART_ROWS
+) -> DataFrame:
     """Give each row of ``docs`` (doc_id, text) a shard and a slot in it.
 
     Returns doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, shard
-    (from 0) and slot (from 0, without gaps).
+    (from 0) and slot (from 0, without gaps).  About ``part_rows`` rows are numbered at a time.
     """
     keyed = stored(_sized(docs).drop("text"), "shard-keys")
-    edges, per_shard = _cut(keyed, shards, tolerance)
-    # One row per part: its shard and how many rows of the shard come before it.
-    places = [(p, p // per_shard, e.rows - edges[p - p % per_shard].rows) for p, e in enumerate(edges)]
-    starts = keyed.sparkSession.createDataFrame(places, "part int, shard int, before long")
-    inside = Window.partitionBy("part").orderBy("text_key", "id_key", "doc_id")
-    moved = keyed.withColumn("part", _part_of(edges)).withColumn("_n", F.row_number().over(inside))
-    placed = moved.join(F.broadcast(starts), "part")
-    slot = (F.col("before") + F.col("_n") - 1).cast("long")
-    return placed.select("doc_id", "size", "text_crc32", "shard", slot.alias("slot"))
+    edges, rows = _cut(keyed, shards, tolerance)
+    part = F.pmod(F.xxhash64("id_key", "text_crc32"), F.lit(-(-rows // part_rows) or 1))
+    placed = keyed.withColumns({"shard": _shard_of(edges), "part": part})
+    earlier = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("shard", "part").agg(F.count("*").alias("_rows"))
+    starts = counts.select("shard", "part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("shard", "part").orderBy("text_key", "id_key", "doc_id")
+    slot = F.col("_before") + F.row_number().over(inside) - 1
+    return placed.join(starts, ["shard", "part"]).select("doc_id", "size", "text_crc32", "shard", slot.alias("slot"))
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -148,17 +150,17 @@ def _sized(docs: DataFrame) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 16, tolerance: float = TOLERANCE) -> None:
-    """Write doc_id and text into one folder per shard, each part of a shard a sorted file."""
+    """Write doc_id and text into one folder per shard, as sorted files of about ``PART_ROWS`` rows at most."""
     sized = _sized(docs)
-    edges, per_shard = _cut(stored(sized.drop("text"), "shard-keys"), shards, tolerance)
-    part = _part_of(edges)
-    whole = sized.select("doc_id", "text", "text_key", "id_key", part.alias("part"), (part / per_shard).cast("int").alias("shard"))
-    ordered = whole.repartition(len(edges), "part").sortWithinPartitions("part", "text_key", "id_key")
+    edges, rows = _cut(stored(sized.drop("text"), "shard-keys"), shards, tolerance)
+    order = ["shard", "text_key", "id_key"]
+    whole = sized.select("doc_id", "text", "text_key", "id_key", _shard_of(edges).alias("shard"))
+    ordered = whole.repartitionByRange(max(shards, -(-rows // PART_ROWS)), *order).sortWithinPartitions(*order)
     ordered.select("doc_id", "text", "shard").write.partitionBy("shard").parquet(path)
 
 
-def _part_of(edges: list[Boundary]) -> Column:
-    """The last part that starts at or below the row's keys, by binary search."""
+def _shard_of(edges: list[Boundary]) -> Column:
+    """The last shard that starts at or below the row's keys, by binary search."""
 
     def search(low: int, high: int) -> Column:
         if high - low == 1:

@@ -71,6 +71,13 @@ def test_shards_are_even_and_gapless(spark):
         assert sorted(slots) == list(range(len(slots)))
 
 
+def test_many_empty_texts_are_numbered_in_parts(spark):
+    rows = [(i, None if i % 3 else f"text {i}") for i in range(3000)]
+    placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, part_rows=100).toPandas()
+    assert sorted(placed["doc_id"]) == list(range(3000))
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard")["slot"])
+
+
 def test_shards_take_nulls_and_few_rows(docs):
     placed = sharding.shard_documents(docs).toPandas()
     assert len(placed) == 61
