@@ -12,7 +12,9 @@ patterns always stay.
 
 The field is trained on what the patterns find, against look-alikes such as
 addresses and numbers.  It learns from at most ``SAMPLE_TEXTS`` texts with a known
-secret and as many without, so secrets may be as rare as they like.  Most texts cannot
+secret and as many without, so secrets may be as rare as they like.  Of the places
+in these texts, wherever they lie, at most ``SAMPLE_PLACES`` different ones with a
+secret and as many without are shown to it.  Most texts cannot
 hold a secret: where no word's best score as a secret, with all it could gain
 from the transitions, reaches its score as an ordinary word, the best sequence
 is known to be O throughout and decoding is skipped.
@@ -28,6 +30,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +41,11 @@ from pyspark.sql import functions as F
 from equity_trends.llm import spans as span_columns
 from equity_trends.llm.samples import bounded_sample
 from equity_trends.llm.words import Words, split_words, text_blocks
+from equity_trends.session import stored
 from equity_trends.sources.tables import table_path
 
 SAMPLE_TEXTS = 6_000
+SAMPLE_PLACES = 12_000
 KINDS = ["assign", "access", "hex"]
 OTHER = "other"
 ASSIGN = re.compile(
@@ -222,7 +227,7 @@ def _windows(text: str) -> Iterator[tuple[list[str], list[int], int]]:
     level = int(file_level(np.array(len(re.findall(SETTING, text)) / len(words))))
     marked = [i for i, t in enumerate(tags) if t == 1]
     alike = [i for i, w in enumerate(words) if not tags[i] and any(map(str.isdigit, w.group()))]
-    for i in marked + alike[:2] + [len(words) // 2][:middle]:
+    for i in marked + alike + [len(words) // 2][:middle]:
         part = slice(max(0, i - AROUND), i + AROUND + 1)
         yield [w.group() for w in words[part]], tags[part], level
 
@@ -281,15 +286,18 @@ def train_field(examples: list[tuple[list[str], list[int], int]], passes: int =
     return Field({name: weights[i] for name, i in names.items()}, moves)
 
 
-def fit_secrets(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> Field | None:
-    """Train on at most ``texts`` rows of ``docs`` with a known secret and as many without; None if no row has one."""
+def fit_secrets(docs: DataFrame, texts: int = SAMPLE_TEXTS, places: int = SAMPLE_PLACES) -> Field | None:
+    """Train on at most ``texts`` rows of ``docs`` with a known secret and as many without; None if no row has one.
+
+    At most ``places`` examples with a secret and as many without reach the driver.
+    """
+    kinds = {"words": pa.list_(pa.string()), "tags": pa.list_(pa.int32()), "level": pa.int32()}
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [w for text in batch.column(0).to_pylist() for w in _windows(text)]
-            columns = list(zip(*found)) or [[], [], []]
-            types = [pa.list_(pa.string()), pa.list_(pa.int32()), pa.int32()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["words", "tags", "level"])
+            found = (w for text in batch.column(0) for w in _windows(text.as_py()))
+            while some := list(islice(found, 5_000)):
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), kinds.values())], list(kinds))
 
     @F.arrow_udf("boolean")
     def has_known_secret(column: pa.Array) -> pa.Array:
@@ -297,7 +305,10 @@ def fit_secrets(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> Field | None:
 
     usable = docs.where(F.length("text") > 0).select("text", has_known_secret("text").alias("known"))
     sample = bounded_sample(usable, "known", texts).select("text")
-    rows = sorted(map(tuple, sample.mapInArrow(examples, "words array<string>, tags array<int>, level int").collect()))
+    found = sample.mapInArrow(examples, "words array<string>, tags array<int>, level int").distinct()
+    found = stored(found.withColumn("secret", F.array_contains("tags", 1)), "secret-examples")
+    drawn = bounded_sample(found, "secret", places).select(*kinds)
+    rows = sorted(map(tuple, drawn.collect()))
     return train_field(rows) if any(any(tags) for _, tags, _ in rows) else None
 
 
