@@ -50,6 +50,7 @@ BAND_ROWS = 4
 COORDINATES = BANDS * BAND_ROWS
 LEAST_AGREEMENT = 0.6  # of coordinates; over four standard deviations below the least similarity
 BLOCK_ROWS = 1_024
+BLOCK_BYTES = 1 << 20
 ROWS_TOGETHER = 4_096
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -125,7 +126,7 @@ def dart_signatures(regions: np.ndarray, owners: np.ndarray, texts: int, k: int
 
 def _sign_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, texts in text_blocks(batch.column(1), 4 << 20):
+        for start, texts in text_blocks(batch.column(1), BLOCK_BYTES):
             elements, owners, hashed, starts = shingles(texts)
             signatures = dart_signatures(*unit_regions(elements, owners), len(texts))
             worded = np.diff(starts) > 0
@@ -148,7 +149,7 @@ def _sign_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _regions_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text as its sorted regions, which is all that comparing it exactly takes."""
     for batch in batches:
-        for start, texts in text_blocks(batch.column(1), 4 << 20):
+        for start, texts in text_blocks(batch.column(1), BLOCK_BYTES):
             regions, owners = unit_regions(*shingles(texts)[:2])
             regions = regions[np.lexsort((regions, owners))]
             stops = np.cumsum(np.bincount(owners, minlength=len(texts)))

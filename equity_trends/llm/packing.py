@@ -83,7 +83,7 @@ class Stream:
 
 def _possible_cuts(stream: Stream, sentence_end: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions after documents, after sentences and, now and then, between words; with their penalties."""
-    kinds = np.full(len(stream.ids) + 1, -1, dtype=np.int64)
+    kinds = np.full(len(stream.ids) + 1, -1, dtype=np.int8)
     kinds[0 :: min(WORD_CUT_EVERY, length)] = WORD_PENALTY
     kinds[1:][sentence_end[stream.ids]] = SENTENCE_PENALTY
     kinds[stream.ends] = 0

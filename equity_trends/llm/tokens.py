@@ -6,8 +6,8 @@ encoded once.  The ids are those of encoding the whole text.  Texts with other
 white space around a space, where this does not hold, are encoded whole.
 
 Pieces are encoded many to a call, as words of one made-up text.  The tokens of
-such a text are told apart by the bytes that each token stands for.  The words of
-the last block are kept for the next, and no others, so memory does not grow.
+such a text are told apart by the bytes that each token stands for.  Words are kept
+for the next blocks up to ``KEPT_WORDS``, so memory does not grow.
 """
 
 from __future__ import annotations
@@ -20,7 +20,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from equity_trends.llm.words import text_blocks
+
 PIECES_TOGETHER = 4_000
+KEPT_WORDS = 300_000
+PART_BYTES = 2 << 20
 BLANK = r"[\s\p{Z}\x0b\x1c-\x1f\x{85}]"
 NOT_CUT = rf"{BLANK} (?:{BLANK}|$)"
 BLANK_AT_AN_END = rf"^{BLANK}|{BLANK}$|^$"
@@ -44,7 +48,7 @@ class PieceEncoder:
         self._bytes = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=np.int64)
         for token, i in vocabulary.items():
             self._bytes[i] = added.get(i, len(token))
-        self._last = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
+        self._kept = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -76,19 +80,33 @@ class PieceEncoder:
         return np.concatenate(ids), np.concatenate(counts)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The same again, with what the last block's words have taught."""
-        known = pc.index_in(words, value_set=self._last[0])
+        """The same again, with what earlier blocks' words have taught."""
+        known = pc.index_in(words, value_set=self._kept[0])
         new = known.is_null().to_numpy(zero_copy_only=False)
         place = pc.fill_null(known, 0).to_numpy().astype(np.int64)
-        place[new] = len(self._last[0]) + np.arange(new.sum())
-        both = zip(self._last[1:], self._encode_joined(words.filter(pa.array(new))))
-        ids, counts = (np.concatenate(parts) for parts in both)
-        ids, counts = _gathered(ids, (np.cumsum(counts) - counts)[place], counts[place]), counts[place]
-        self._last = words, ids, counts
-        return ids, counts
+        place[new] = len(self._kept[0]) + np.arange(new.sum())
+        added = words.filter(pa.array(new))
+        both = zip(self._kept[1:], self._encode_joined(added))
+        all_ids, all_counts = (np.concatenate(parts) for parts in both)
+        starts = np.cumsum(all_counts) - all_counts
+        if len(all_counts) <= KEPT_WORDS:
+            self._kept = pa.concat_arrays([self._kept[0], added]), all_ids, all_counts
+        else:  # words that have come again are likely to do so once more
+            again = place[~new]
+            self._kept = words.filter(pa.array(~new)), _gathered(all_ids, starts[again], all_counts[again]), all_counts[again]
+        return _gathered(all_ids, starts[place], all_counts[place]), all_counts[place]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and the number of ids of each text."""
+        """All ids in order, and the number of ids of each text.
+
+        Splitting texts takes many times their memory, so it is done for ``PART_BYTES`` at a time.
+        """
+        found = [(np.empty(0, np.uint32), np.empty(0, np.int64))]
+        found += [self._encode_part(part) for _, part in text_blocks(texts, PART_BYTES)]
+        ids, counts = (np.concatenate(parts) for parts in zip(*found))
+        return ids, counts
+
+    def _encode_part(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.fill_null(texts, "")
         odd = pc.match_substring_regex(texts, NOT_CUT)
         lists = pc.split_pattern(pc.if_else(odd, "", texts), " ")

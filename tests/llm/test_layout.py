@@ -1,13 +1,17 @@
 """Mixing, sharding, packing and exact search against brute force and round trips on small rows."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from equity_trends.llm import mixing, packing, sharding, vector_search
+from equity_trends.llm import tokens as token_ids
+from equity_trends.llm.tokens import PieceEncoder
 
 # Made-up texts: nulls, blanks, repeats, one very long text and odd white space.
 TEXTS = ["a b c", None, "", "  two  blanks\n\n here ", "x", "x", "x", "une école. Fin!\n", "word " * 6000, "a   b  c "]
@@ -134,3 +138,30 @@ def test_search_equals_brute_force_with_ties(spark):
         want = [i for i in np.lexsort((np.arange(300), -scores)) if i != query][:10]
         assert best["vec_id"].tolist() == want
         assert best["score"].tolist() == scores[want].tolist()
+
+
+def test_encoding_takes_little_memory_beside_the_ids():
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        tokens = PieceEncoder(file.read())
+    texts = pa.array([" ".join(f"w{i % 50}x{k % 40}" for k in range(2_000)) for i in range(1_000)])
+    tracemalloc.start()
+    try:
+        ids, counts = tokens.encode(texts)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(counts) == len(texts) and counts.sum() == len(ids)
+    assert most < 3 * ids.nbytes
+
+
+def test_encoding_in_parts_with_few_kept_words_gives_the_same_ids(monkeypatch):
+    monkeypatch.setattr(token_ids, "PART_BYTES", 300)
+    monkeypatch.setattr(token_ids, "KEPT_WORDS", 20)
+    path = packing.default_tokenizer()
+    with open(path, encoding="utf-8") as file:
+        tokens = PieceEncoder(file.read())
+    texts = [" ".join(f"word{(i * k) % 37}" for k in range(i % 30)) + "\n" * (i % 3) for i in range(120)] + [None, "", "a  b"]
+    ids, counts = tokens.encode(pa.array(texts))
+    want = [f.ids for f in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert counts.tolist() == [len(w) for w in want]
+    assert ids.tolist() == [i for w in want for i in w]
