@@ -5,6 +5,9 @@ single space, so a text can be cut there and each distinct piece of a block
 encoded once.  The ids are those of encoding the whole text.  Texts with other
 white space around a space, where this does not hold, are encoded whole.
 
+Nor does it merge a letter or digit with punctuation after it, so a word is encoded
+once for all the marks that may close it.
+
 Pieces are encoded many to a call, as words of one made-up text.  The tokens of
 such a text are told apart by the bytes that each token stands for.  Words are kept
 for the next blocks up to ``KEPT_WORDS``, so memory does not grow.
@@ -13,6 +16,7 @@ for the next blocks up to ``KEPT_WORDS``, so memory does not grow.
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -20,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from equity_trends.llm.byte_words import text_bytes
 from equity_trends.llm.words import text_blocks
 
 PIECES_TOGETHER = 4_000
@@ -43,11 +48,13 @@ class PieceEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        added = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        # Marks that may close a word; those of an added token stay with the word, as it may end there.
+        self._marks = "".join(c for c in string.punctuation if c not in "".join(added.values()))
         # A byte-level token has one character for each byte; an added one stands for itself.
-        added = {i: len(t.content.encode()) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self._bytes = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=np.int64)
         for token, i in vocabulary.items():
-            self._bytes[i] = added.get(i, len(token))
+            self._bytes[i] = len(added[i].encode()) if i in added else len(token)
         self._kept = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -80,7 +87,21 @@ class PieceEncoder:
         return np.concatenate(ids), np.concatenate(counts)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The same again, with what earlier blocks' words have taught."""
+        """The same again, with the marks that close a word encoded apart from it."""
+        bare = pc.ascii_rtrim(words, characters=self._marks)
+        stems = pc.if_else(pc.match_substring_regex(bare, r"[\pL\pN]$"), bare, words)
+        bounds, text = text_bytes(words)
+        sizes = np.diff(bounds) - pc.binary_length(stems).to_numpy()
+        closing = pa.py_buffer(_gathered(text, bounds[1:] - sizes, sizes))
+        marks = pa.LargeStringArray.from_buffers(len(words), pa.py_buffer(np.append(0, np.cumsum(sizes))), closing)
+        stems, marks = stems.dictionary_encode(), marks.dictionary_encode()
+        found = [self._encode_stems(stems.dictionary), self._encode_apart(marks.dictionary.to_pylist())]
+        ids, counts = (np.concatenate(parts) for parts in zip(*found))
+        place = np.stack([stems.indices.to_numpy(), len(stems.dictionary) + marks.indices.to_numpy()], axis=1)
+        return _gathered(ids, (np.cumsum(counts) - counts)[place.ravel()], counts[place.ravel()]), counts[place].sum(axis=1)
+
+    def _encode_stems(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """What ``_encode_joined`` returns, with what earlier blocks' words have taught."""
         known = pc.index_in(words, value_set=self._kept[0])
         new = known.is_null().to_numpy(zero_copy_only=False)
         place = pc.fill_null(known, 0).to_numpy().astype(np.int64)

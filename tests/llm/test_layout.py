@@ -165,3 +165,21 @@ def test_encoding_in_parts_with_few_kept_words_gives_the_same_ids(monkeypatch):
     want = [f.ids for f in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
     assert counts.tolist() == [len(w) for w in want]
     assert ids.tolist() == [i for w in want for i in w]
+
+
+def test_words_are_encoded_once_for_all_marks_that_close_them(monkeypatch):
+    path = packing.default_tokenizer()
+    with open(path, encoding="utf-8") as file:
+        tokens = PieceEncoder(file.read())
+    joined, encode_joined = [], tokens._encode_joined
+    monkeypatch.setattr(tokens, "_encode_joined", lambda words: joined.extend(words.to_pylist()) or encode_joined(words))
+    marks = ["", ",", ".", "!!", ").", "'", "***"]
+    words = [f"{word}{mark}" for word in ("école", "thing", "don't", "x86") for mark in marks]
+    odd = ["»,", "…!", "a».", "...", "--", "<|endoftext|>", "x<|endoftext|>,", "end.\nNext,", "\u0301.", "語。", "語,"]
+    texts = ["Start " + " ".join(words), "Then, " + " ".join(odd) + " thing;"]
+    ids, counts = tokens.encode(pa.array(texts))
+    want = [f.ids for f in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert counts.tolist() == [len(w) for w in want]
+    assert ids.tolist() == [i for w in want for i in w]
+    assert len(joined) == len(set(joined))
+    assert not {f"{word}{mark}" for word in ("école", "thing", "don't", "x86") for mark in marks[1:]} & set(joined)
