@@ -303,7 +303,9 @@ def fit_secrets(docs: DataFrame, texts: int = SAMPLE_TEXTS, places: int = SAMPLE
     def has_known_secret(column: pa.Array) -> pa.Array:
         return pa.array([bool(known_secrets(t.as_py() or "")) for t in column], pa.bool_())
 
-    usable = docs.where(F.length("text") > 0).select("text", has_known_secret("text").alias("known"))
+    # Spark copies a deterministic function into the sample's filter: two scans of each text and two Python processes a task.
+    known = has_known_secret.asNondeterministic()("text").alias("known")
+    usable = docs.where(F.length("text") > 0).select("text", known)
     sample = bounded_sample(usable, "known", texts).select("text")
     found = sample.mapInArrow(examples, "words array<string>, tags array<int>, level int").distinct()
     found = stored(found.withColumn("secret", F.array_contains("tags", 1)), "secret-examples")
